@@ -1,0 +1,19 @@
+"""Size checks in front of broadcasts."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The table is persisted and counted first, so the hint is only given to a
+    side whose size was measured; a larger table is left to the planner,
+    which then shuffles both sides instead.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
