@@ -126,18 +126,74 @@ def process_into(spark: SparkSession, root: str, lake_root: str) -> DataFrame:
     return registry
 
 
+def write_panels(outputs: dict[str, DataFrame], lake_root: str) -> list[str]:
+    """Write each dashboard panel below ``panels/``; returns the panel names."""
+    names = [name for name in outputs if name not in ("ledger", "wallet_stats")]
+    for name in names:
+        outputs[name].write.mode("overwrite").parquet(lake.path(lake_root, f"panels/{name}"))
+    return names
+
+
 def wallet_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Process the landed data to Silver, run the profiling stage, and return the written ledger."""
     configure(spark)
     work = new_work_dir(spark, "profile")
     registry = process_into(spark, root, work)
     outputs = profile_stage(spark, registry, work)
-    for name, panel in outputs.items():
-        if name not in ("ledger", "wallet_stats"):
-            panel.write.mode("overwrite").parquet(lake.path(work, f"panels/{name}"))
+    write_panels(outputs, work)
     return outputs["ledger"]
 
 
+def wallet_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write every wallet dashboard panel; returns rows per token and panel as written."""
+    configure(spark)
+    work = new_work_dir(spark, "wallet-report")
+    registry = process_into(spark, root, work)
+    names = write_panels(profile_stage(spark, registry, work), work)
+    counts = [
+        spark.read.parquet(lake.path(work, f"panels/{name}")).groupBy("token").agg(F.count("*").alias("rows"))
+        .select("token", F.lit(name).alias("panel"), "rows")
+        for name in names
+    ]
+    inventory = counts[0]
+    for part in counts[1:]:
+        inventory = inventory.unionByName(part)
+    return inventory
+
+
+def silver_month_upsert(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Build Silver from the pages of runs up to ``k``, then merge in the later runs' Bronze rows.
+
+    ``k`` defaults to the second-largest run that landed pages. Only the
+    token-months holding a later row are rebuilt; the result is the final
+    Silver transfers.
+    """
+    from chainledger.operators.bronze import bronze_transactions
+    from chainledger.plans import layers as layer_plans
+
+    configure(spark)
+    work = new_work_dir(spark, "upsert")
+    registry = token_registry(landed(spark, root).registry)
+    rows = layer_plans.landed_rows(spark, root)
+    if k is None:
+        runs = rows.select("run_id").distinct().orderBy(F.col("run_id").desc()).limit(2).collect()
+        k = runs[-1]["run_id"] if len(runs) > 1 else -1
+    old = bronze_transactions(rows.where(F.col("run_id") <= F.lit(k)), registry)
+    new = bronze_transactions(rows.where(F.col("run_id") > F.lit(k)), registry)
+    lake.append_bronze(old, work)
+    layers = silver_ops.silver_layers(lake.read_bronze(spark, work), registry)
+    lake.write_silver(layers.transfers, layers.non_transfers, work)
+    lake.append_bronze(new, work)
+    upsert_silver(spark, new, registry, work).unpersist()
+    return lake.read_silver_transfers(spark, work)
+
+
+def ingest_all_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every scheduled ingest run into a fresh lake; returns all Bronze rows with their run."""
+    configure(spark)
+    return ingest_plan.ingest_all_runs_job(spark, root, new_work_dir(spark, "ingest"))
+
+
 def transfers_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Export Silver transfers as JSON Lines per token and read the export back."""
     configure(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainledger.operators import entities
 from chainledger.operators import ledger as ledger_ops
 from chainledger.operators import wallets
 from chainledger.plans import layers
@@ -85,3 +86,9 @@ def supply_conservation(spark: SparkSession, root: str) -> DataFrame:
 
 def whale_activity(spark: SparkSession, root: str) -> DataFrame:
     return wallets.whale_activity(classified_ledger(spark, root), layers.registry(spark, root))
+
+
+def wallet_entity_type(spark: SparkSession, root: str) -> DataFrame:
+    """Entity type of every wallet per token, from its calls and transfers."""
+    layer = layers.silver(spark, root)
+    return entities.wallet_entity_type(layer.calls, layer.transfers, layers.registry(spark, root))
