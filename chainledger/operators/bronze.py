@@ -54,3 +54,22 @@ def trim_landed(landed_rows: DataFrame) -> DataFrame:
 def bronze_transactions(landed_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Bronze rows of registered tokens, one per kept landed copy."""
     return trim_landed(registered(landed_rows, registry))
+
+
+# Bronze in plain SQL over the landed tables: registered tokens, successful
+# pages, approvals and failed calls dropped, every landed copy kept.
+BRONZE_TRANSACTIONS_SQL = """
+SELECT p.token, r.blockNumber, r.blockHash, r.timeStamp, r.hash, r."from", r."to", r.value, r.input,
+       r.methodId, r.functionName,
+       CASE WHEN regexp_full_match(r.timeStamp, '[+-]?[0-9]+')
+            THEN strftime(DATE '1970-01-01' + CAST(floor(CAST(r.timeStamp AS HUGEINT) / 86400) AS INTEGER), '%Y-%m')
+       END AS month,
+       p.mode AS ingest_mode
+FROM explorer_pages p
+JOIN raw_txs r ON r.page_id = p.page_id
+WHERE p.status = '1'
+  AND p.token IN (SELECT token FROM token_registry)
+  AND r.isError IS NOT NULL AND r.isError <> '1'
+  AND (r.functionName IS NULL
+       OR regexp_replace(lower(split_part(r.functionName, '(', 1)), '^\\s+|\\s+$', '', 'g') <> 'approve')
+"""

@@ -22,3 +22,10 @@ def token_registry(registry: DataFrame) -> DataFrame:
 def registered(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows of registered tokens only; rows of unregistered tokens are ignored."""
     return df.join(registry.select("token"), "token", "left_semi")
+
+
+# The token dimension in plain SQL over the landed token_registry table.
+TOKEN_REGISTRY_SQL = """
+SELECT token, lower(address) AS address, supply, CAST(coalesce(decimals, 18) AS INTEGER) AS decimals
+FROM token_registry
+"""

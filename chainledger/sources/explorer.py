@@ -46,3 +46,14 @@ def explorer_error_pages(pages: DataFrame) -> DataFrame:
         "page_id", "token", "run_id", "fetched_at", "mode", "start_block", "end_block",
         "message", "result_error",
     )
+
+
+# Rows of successful pages with the page lineage, in plain SQL over the landed tables.
+READ_TXLIST_PAGES_SQL = """
+SELECT p.page_id, p.token, p.run_id, p.fetched_at, p.mode,
+       r.blockNumber, r.timeStamp, r.hash, r.nonce, r.blockHash, r.transactionIndex, r."from", r."to",
+       r.value, r.gas, r.gasPrice, r.isError, r.txreceipt_status, r.input, r.contractAddress,
+       r.cumulativeGasUsed, r.gasUsed, r.confirmations, r.methodId, r.functionName
+FROM explorer_pages p JOIN raw_txs r ON r.page_id = p.page_id
+WHERE p.status = '1'
+"""
