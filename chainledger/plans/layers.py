@@ -7,6 +7,7 @@ in ``chainledger.plans.jobs`` and the tables users query directly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,22 @@ def silver_transfers(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root).transfers
 
 
+def reused_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Silver transfers kept (memory, spilling to disk) for queries that read them several times.
+
+    Report and wallet queries use transfers in several branches (aggregates,
+    medians, first-seen months, ledgers). Column pruning makes each branch's
+    decode plan differ, so without this Spark would scan, deduplicate and
+    decode the landed rows once per branch. Spark's cache manager matches the
+    plan, so every query over the same folder in a session shares one copy; a
+    lost executor's blocks are recomputed from lineage. The stage jobs instead
+    write Silver once and read it back.
+    """
+    transfers = silver_transfers(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    transfers.count()  # fill the cache once, before the branches read it
+    return transfers
+
+
 def silver_non_transfers(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root).non_transfers
 
