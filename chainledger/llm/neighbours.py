@@ -21,9 +21,9 @@ from chainledger.operators.topk import top_k
 
 SAMPLE_VECTORS = 20_000  # the dealing tree is fitted on so many at most
 CELL_VECTORS = 16_000
-CELLS_VISITED = 6
+CELLS_VISITED = 16
 TREES, LEAF_VECTORS = 12, 32
-CANDIDATES = 3_000  # ranked exactly in each cell visited
+CANDIDATES = 12_000  # ranked exactly in each cell visited
 
 
 class Tree:
