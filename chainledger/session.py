@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,13 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints below it, so that an
-    executor lost mid-job never takes state with it.
+    executor lost mid-job never takes state with it. A session that runs in one
+    local process gets a temporary folder where none is set.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="chainledger-")  # one process: every task sees it
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
