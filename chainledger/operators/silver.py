@@ -20,12 +20,9 @@ from chainledger.functions.numbers import power_of_ten, to_decimal, to_double, t
 from chainledger.functions.uint256 import with_uint256_text
 from chainledger.operators import calldata
 from chainledger.operators.registry import registered
-from chainledger.operators.sizing import broadcast_if_small
 
 LOWERCASED = ["hash", "from", "to", "input", "methodId", "functionName"]
 TRANSFER_PREFIXES = ("transfer(", "transferfrom(")
-# Distinct signatures above this many rows are joined without a broadcast.
-MAX_BROADCAST_SIGNATURES = 200_000
 
 TRANSFER_COLUMNS = ["token", "blockNumber", "blockHash", "timeStamp", "hash", "caller", "to", "value", "month", "from"]
 NON_TRANSFER_COLUMNS = TRANSFER_COLUMNS + ["input", "methodId", "functionName", "decoded_params"]
@@ -137,9 +134,7 @@ class SilverLayers:
 def silver_layers(bronze: DataFrame, registry: DataFrame, exact: bool = False) -> SilverLayers:
     bronze = registered(bronze, registry)
     typed = typed_calls(bronze)
-    plans = broadcast_if_small(
-        calldata.signature_plans(calldata.signature_params(bronze)), MAX_BROADCAST_SIGNATURES
-    )
+    plans = calldata.signature_plans(calldata.signature_params(bronze))
     calls = calldata.with_plans(accepted_calls(typed), plans)
     transfer_rows = calls.where(is_transfer(F.col("functionName")))
     resolved = resolve_transfers(transfer_rows, registry, exact=exact)

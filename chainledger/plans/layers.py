@@ -7,14 +7,15 @@ in ``chainledger.plans.jobs`` and the tables users query directly.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainledger import schemas
 from chainledger.operators import bronze as bronze_ops
 from chainledger.operators import calldata
 from chainledger.operators import silver as silver_ops
 from chainledger.operators.registry import token_registry as normalize_registry
+from chainledger.session import new_work_dir
 from chainledger.sources import explorer
 from chainledger.sources.tables import landed
 
@@ -47,20 +48,16 @@ def silver_transfers(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root).transfers
 
 
-def reused_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Silver transfers kept (memory, spilling to disk) for queries that read them several times.
+def saved_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Silver transfers written once to the shared folder, for queries that read them in several branches.
 
-    Report and wallet queries use transfers in several branches (aggregates,
-    medians, first-seen months, ledgers). Column pruning makes each branch's
-    decode plan differ, so without this Spark would scan, deduplicate and
-    decode the landed rows once per branch. Spark's cache manager matches the
-    plan, so every query over the same folder in a session shares one copy; a
-    lost executor's blocks are recomputed from lineage. The stage jobs instead
-    write Silver once and read it back.
+    Column pruning makes each branch's decoding differ, so without this Spark
+    would scan, deduplicate and decode the landed rows once per branch. Every
+    call reads the landed data afresh.
     """
-    transfers = silver_transfers(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    transfers.count()  # fill the cache once, before the branches read it
-    return transfers
+    work = new_work_dir(spark, "transfers")
+    silver_transfers(spark, root).write.parquet(f"{work}/transfers")
+    return spark.read.schema(schemas.SILVER_TRANSFERS).parquet(f"{work}/transfers")
 
 
 def silver_non_transfers(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from chainledger.plans import layers
 
 
 def classified_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_ops.classified_ledger(layers.reused_transfers(spark, root), layers.registry(spark, root))
+    return ledger_ops.classified_ledger(layers.saved_transfers(spark, root), layers.registry(spark, root))
 
 
 def classified_ledger_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -20,11 +20,11 @@ def classified_ledger_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wallet_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
-    return wallets.wallet_lifetime_stats(layers.reused_transfers(spark, root))
+    return wallets.wallet_lifetime_stats(layers.silver_transfers(spark, root))
 
 
 def wallet_counterparties(spark: SparkSession, root: str) -> DataFrame:
-    return wallets.wallet_counterparties(layers.reused_transfers(spark, root))
+    return wallets.wallet_counterparties(layers.silver_transfers(spark, root))
 
 
 def top_holders(spark: SparkSession, root: str) -> DataFrame:
@@ -73,13 +73,13 @@ def daily_action_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    transfers = layers.reused_transfers(spark, root)
+    transfers = layers.saved_transfers(spark, root)
     latest = wallets.latest_wallet_state(ledger_ops.classified_ledger(transfers, layers.registry(spark, root)))
     return wallets.balance_reconciliation(latest, wallets.wallet_lifetime_stats(transfers))
 
 
 def supply_conservation(spark: SparkSession, root: str) -> DataFrame:
-    transfers = layers.reused_transfers(spark, root)
+    transfers = layers.saved_transfers(spark, root)
     latest = wallets.latest_wallet_state(ledger_ops.classified_ledger(transfers, layers.registry(spark, root)))
     return wallets.supply_conservation(latest, transfers)
 
