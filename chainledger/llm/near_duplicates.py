@@ -102,42 +102,52 @@ def compare(left: pd.DataFrame, right: pd.DataFrame | None, similarity: float) -
     sets = [np.unique(p.hashes[a:b]) for p in parts for a, b in zip(p.bounds, p.bounds[1:])]
     sizes = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
-    _, flat = np.unique(flat, return_inverse=True)
+    _, flat, texts_with = np.unique(flat, return_inverse=True, return_counts=True)
+    # Sorted by size, so that only a stretch of later texts can be similar to a text.
     order = np.argsort(sizes, kind="stable")
-    flat = np.concatenate([flat[a:a + n] for a, n in zip((np.cumsum(sizes) - sizes)[order], sizes[order])])
+    position = np.empty_like(order)
+    position[order] = np.arange(len(rows))
+    owner = np.repeat(position, sizes)
     sizes = sizes[order]
-    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    # A shingle that most texts have is listed where it is missing, and one of a single text
+    # nowhere: near copies then have short lists.
+    common = texts_with * 2 > len(rows)
+    usual = common[flat]
+    has = np.zeros((int(common.sum()), len(rows)), bool)
+    has[(np.cumsum(common) - 1)[flat[usual]], owner[usual]] = True
+    lacked, lacking = np.nonzero(~has)
+    missing, n_common = np.bincount(lacking, minlength=len(rows)), len(has)
+    del has
+    rare = ~usual & (texts_with[flat] > 1)
+    flat, owner = np.concatenate((flat[rare], np.flatnonzero(common)[lacked])), np.concatenate((owner[rare], lacking))
+    by_shingle, by_text = np.lexsort((owner, flat)), np.argsort(owner, kind="stable")
+    holders = owner[by_shingle]
+    ends = np.cumsum(np.bincount(flat, minlength=len(texts_with)))
+    begins = np.concatenate(([0], ends[:-1]))
+    lists = np.split(flat[by_text], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])
+
     on_left = order < len(left)
     copies = rows["copies"].to_numpy()[order]
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    member = np.zeros(int(flat.max()) + 1, bool)
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    none = np.zeros(0, np.int64)
     for i in range(len(rows) - 1):
-        # Sorted by size: later sets are larger, and too large ones cannot be similar.
         end = int(np.searchsorted(sizes, sizes[i] / similarity + 1e-9, "right"))
         if end <= i + 1:
             continue
-        own = flat[bounds[i]:bounds[i + 1]]
-        member[own] = True
-        shared = np.add.reduceat(member[flat[bounds[i + 1]:bounds[end]]], bounds[i + 1:end] - bounds[i + 1], dtype=np.int64)
-        member[own] = False
+        met = np.concatenate([none, *(holders[a:b] for a, b in zip(begins[lists[i]], ends[lists[i]]))])
+        both = np.bincount(met, minlength=len(rows))[i + 1:end]
+        shared = n_common - missing[i] - missing[i + 1:end] + both
         alike = shared >= similarity * (sizes[i] + sizes[i + 1:end] - shared) - 1e-9
         if right is not None:
             alike &= on_left[i + 1:end] != on_left[i]
         found = np.flatnonzero(alike) + i + 1
         links[i] += copies[found].sum()
         links[found] += copies[i]
-        for j in found.tolist():
-            a, b = top(i), top(j)
-            root[max(a, b)] = min(a, b)
+        joined = np.unique(root[np.append(found, i)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
     digests = rows["digest"].to_numpy()[order]
-    return pd.DataFrame({"digest": digests, "root": digests[[top(i) for i in range(len(rows))]], "links": links})
+    return pd.DataFrame({"digest": digests, "root": digests[root], "links": links})
 
 
 def linked_texts(texts: DataFrame, similarity: float, block_bytes: int = BLOCK_BYTES) -> DataFrame:
