@@ -43,26 +43,32 @@ def daily_net_change(transfers: DataFrame, amount: str = "value") -> DataFrame:
 
 
 def classify(daily: DataFrame, registry: DataFrame, dust: Column, retail: Column, whale: Column) -> DataFrame:
-    """Running balance, previous active-day balance and the three classes."""
+    """Running balance, previous active-day balance and the three classes.
+
+    A balance that its type cannot hold is null from that day on, and so are its classes.
+    """
     w = Window.partitionBy("token", "address").orderBy("date_utc")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_balance = (
         daily.join(registry.select("token", "supply"), "token")
-        .withColumn("balance", F.sum("daily_change").over(running))
+        .withColumn("balance", F.when(
+            F.count_if(F.col("daily_change").isNull()).over(running) == 0, F.try_sum("daily_change").over(running)))
         .withColumn("prev", F.coalesce(F.lag("balance").over(w), F.lit(0).cast(daily.schema["daily_change"].dataType)))
         .withColumns({"__dust": dust, "__retail": retail, "__whale": whale})
     )
     balance, prev = F.col("balance"), F.col("prev")
     below_dust = balance < F.col("__dust")
     wealth = (
-        F.when(below_dust, F.lit("Dust"))
+        F.when(balance.isNull(), None)
+        .when(below_dust, F.lit("Dust"))
         .when(balance < F.col("__retail"), F.lit("Retail"))
         .when(balance >= F.col("__whale"), F.lit("Whale"))
         .otherwise(F.lit("Holder"))
     )
-    status = F.when(below_dust, F.lit("Out")).otherwise(F.lit("In"))
+    status = F.when(balance.isNull(), None).when(below_dust, F.lit("Out")).otherwise(F.lit("In"))
     action = (
-        F.when(prev == 0, F.lit("Just Joined"))
+        F.when(balance.isNull(), None)
+        .when(prev == 0, F.lit("Just Joined"))
         .when(balance > prev, F.lit("Accumulating"))
         .when(below_dust, F.lit("Completely Sold"))
         .when(balance < prev, F.lit("Distributing"))
@@ -88,14 +94,14 @@ def classified_ledger_exact(transfers_exact: DataFrame, registry: DataFrame) ->
     """The ledger on DECIMAL(38,18) amounts, so labels never depend on summation order.
 
     ``transfers_exact`` carries ``value_exact``; transfers whose amount does
-    not fit are left out.
+    not fit are left out. A sum that does not fit is null, see ``classify``.
     """
     # Rows are dropped after the daily sum, not before: a filter on the exact
     # amount would be pushed into the decoding projections and inline them.
     daily = (
         postings(transfers_exact, "value_exact")
         .groupBy("token", "address", "date_utc")
-        .agg(F.sum("delta").cast("decimal(38,18)").alias("daily_change"), F.count("delta").alias("__kept"))
+        .agg(F.try_sum("delta").cast("decimal(38,18)").alias("daily_change"), F.count("delta").alias("__kept"))
         .where(F.col("__kept") > 0)
         .drop("__kept")
     )

@@ -32,10 +32,19 @@ def lowercase_keys(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({c: F.lower(c) for c in LOWERCASED})
 
 
-def deduplicate(df: DataFrame, keys=("token", "hash")) -> DataFrame:
-    """One row per key. Landed copies are alike once lowercased; the smallest is kept."""
+def deduplicate(df: DataFrame, keys=("token", "hash"), faults: Column | None = None) -> DataFrame:
+    """One row per key: the copy with the fewest ``faults``, and of equal ones the smallest."""
     others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("__row")).select(*keys, "__row.*")
+    order = [] if faults is None else [faults.alias("__faults")]
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*order, *others)).alias("__row"))
+    return kept.select(*keys, *[F.col("__row")[c].alias(c) for c in others])
+
+
+def unreadable_fields() -> Column:
+    """How many of a call's block, time, native value and function name are missing or unreadable."""
+    return sum((field.isNull().cast("int") for field in (
+        to_long(F.col("blockNumber")), to_long(F.col("timeStamp")), to_double(F.col("value")),
+        F.nullif(F.trim("functionName"), F.lit("")))), F.lit(0))
 
 
 def is_transfer(function_name: Column) -> Column:
@@ -46,7 +55,7 @@ def is_transfer(function_name: Column) -> Column:
 
 def typed_calls(bronze: DataFrame) -> DataFrame:
     """Lowercased, deduplicated calls with parsed numbers next to the original text."""
-    calls = deduplicate(lowercase_keys(bronze.drop("ingest_mode", "month")))
+    calls = deduplicate(lowercase_keys(bronze.drop("ingest_mode", "month")), faults=unreadable_fields())
     return calls.withColumns({
         "__block": to_long(F.col("blockNumber")),
         "__time": to_long(F.col("timeStamp")),

@@ -7,6 +7,8 @@ reads the same rows; a lost executor only recomputes its own partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,32 @@ def report_tables(transfers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def readable_report(sections: dict[str, DataFrame]) -> DataFrame:
+    """All sections in one table: a row for each figure, named by section, item and metric.
+
+    The item is the figure's month or address, or 'all'. Dates are in ``date_value``.
+    """
+    parts = []
+    for name, table in sections.items():
+        item = next((c for c in ("month_str", "address") if c in table.columns), None)
+        figures = [
+            F.struct(
+                F.lit(column).alias("metric"),
+                (F.lit(None) if kind == "date" else F.col(column)).cast("double").alias("value"),
+                (F.col(column) if kind == "date" else F.lit(None)).cast("date").alias("date_value"))
+            for column, kind in table.dtypes if column not in ("token", item)
+        ]
+        parts.append(table.select("token", F.lit(name).alias("section"), (F.col(item) if item else F.lit("all")).alias("item"),
+                                  F.inline(F.array(*figures))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_stage(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Silver -> the whole report, written per token in place of the token's previous one."""
+    lake.write_report(readable_report(report_tables(scan_transfers(spark, lake_root))), lake_root)
+    return lake.read_report(spark, lake_root)
+
+
 def scan_transfers(spark: SparkSession, lake_root: str, tokens: list[str] | None = None,
                    months: list[str] | None = None) -> DataFrame:
     """Silver transfers with a declared schema, pruned to the given tokens and months."""
@@ -202,6 +230,17 @@ def transfers_json_export(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_transfers_json(spark, work)
 
 
+def transfer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Process the landed transfers, publish the report of every token and return it as written."""
+    from chainledger.plans import layers as layer_plans
+
+    configure(spark)
+    work = new_work_dir(spark, "report")
+    transfers = layer_plans.silver_transfers(spark, root)
+    lake.write_silver_transfers(transfers, work)
+    return report_stage(spark, work)
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled end-to-end run: ingest the newest run, process, report, profile.
 
@@ -214,13 +253,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     ingest_plan.run_ingest_job(spark, root, work)
     bronze = lake.read_bronze(spark, work, extra=["run_id"]).drop("run_id")
     process_stage(spark, bronze, registry, work)
-    transfers = scan_transfers(spark, work)
-    report = report_tables(transfers)
-    report["monthly_report"].write.mode("overwrite").parquet(lake.path(work, "report/monthly_report"))
+    report = report_stage(spark, work)
     profile = profile_stage(spark, registry, work)
     bronze_rows = lake.read_bronze(spark, work).groupBy("token").agg(F.count("*").alias("bronze_rows"))
     silver_rows = lake.read_silver_transfers(spark, work).groupBy("token").agg(F.count("*").alias("transfers"))
-    months = spark.read.parquet(lake.path(work, "report/monthly_report")).groupBy("token").agg(
+    months = report.where("section = 'monthly_report' and metric = 'tx_count'").groupBy("token").agg(
         F.count("*").alias("report_months"))
     kpis = profile["holder_kpis"].select("token", "wallets", "whales")
     out = registry.select("token")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainledger.operators import entities
+from chainledger.operators import entities, flows, holders
 from chainledger.operators import ledger as ledger_ops
 from chainledger.operators import wallets
 from chainledger.plans import layers
+from chainledger.sources.tables import read_input
 
 
 def classified_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +93,23 @@ def wallet_entity_type(spark: SparkSession, root: str) -> DataFrame:
     """Entity type of every wallet per token, from its calls and transfers."""
     layer = layers.silver(spark, root)
     return entities.wallet_entity_type(layer.calls, layer.transfers, layers.registry(spark, root))
+
+
+def entity_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly flows into and out of each named exchange, pool or other entity."""
+    return flows.entity_flows(layers.silver_transfers(spark, root), read_input(spark, root, "address_labels"))
+
+
+def daily_holder_base(spark: SparkSession, root: str) -> DataFrame:
+    """How all holders of a token split into wealth classes at the end of every day."""
+    return holders.daily_holder_base(classified_ledger(spark, root))
+
+
+def holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    """How long each wallet held a token before it sold out."""
+    return holders.holding_periods(classified_ledger(spark, root))
+
+
+def wallet_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new wallets are active in every later month."""
+    return holders.wallet_retention(layers.saved_transfers(spark, root))

@@ -146,7 +146,25 @@ LIFETIME_STATS = StructType([
     StructField("entity_type", StringType()),
 ])
 
+REPORT = StructType([
+    StructField("token", StringType()),
+    StructField("section", StringType()),
+    StructField("item", StringType()),
+    StructField("metric", StringType()),
+    StructField("value", DoubleType()),
+    StructField("date_value", DateType()),
+])
+
+ADDRESS_LABELS = StructType([
+    StructField("label_id", LongType()),
+    StructField("address", StringType()),
+    StructField("entity_type", StringType()),
+    StructField("entity_name", StringType()),
+    StructField("labelled_at", TimestampType()),
+])
+
 INPUT_SCHEMAS = {
+    "address_labels": ADDRESS_LABELS,
     "token_registry": TOKEN_REGISTRY,
     "creation_lookups": CREATION_LOOKUPS,
     "ingest_runs": INGEST_RUNS,
