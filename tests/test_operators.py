@@ -144,12 +144,13 @@ def test_ledger_exact_balances_are_exact_sums(spark, odd):
     got = ledger.classified_ledger_exact(transfers, layers.registry(spark, odd))
     assert dict(got.dtypes)["balance"] == "decimal(38,18)"
     last = got.groupBy("token", "address").agg(F.max_by("balance", "date_utc").alias("b"))
-    legs = transfers.where(F.col("value_exact").isNotNull()).select(
+    legs = transfers.select(
         "token", F.inline(F.array(
             F.struct(F.col("from").alias("address"), (-F.col("value_exact")).alias("d")),
             F.struct(F.col("to").alias("address"), F.col("value_exact").alias("d")),
         )))
-    want = {(r["token"], r["address"]): r["s"] for r in legs.groupBy("token", "address").agg(F.sum("d").alias("s")).collect()}
+    sums = legs.groupBy("token", "address").agg(F.sum("d").alias("s")).collect()
+    want = {(r["token"], r["address"]): r["s"] for r in sums if r["s"] is not None}
     have = {(r["token"], r["address"]): r["b"] for r in last.collect()}
     assert have == want
 
