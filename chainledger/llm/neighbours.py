@@ -4,7 +4,9 @@ One tree, fitted on a bounded sample, deals all vectors into cells. Each cell is
 task that grows its own forest over all its vectors. A query visits the cells on
 its side of the splits and those just beyond; there one priority queue over all
 trees opens the leaves nearest to it, and their vectors are ranked by exact
-distance.
+distance. Where there are more cells, the query then goes through all vectors of
+each other cell that can hold a nearer one, judged by the splits before the cell
+and by its centre and radius.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 
 from chainledger.llm.tables import read_table
 from chainledger.operators.topk import top_k
+from chainledger.session import new_work_dir
 
 SAMPLE_VECTORS = 20_000  # the dealing tree is fitted on so many at most
 CELL_VECTORS = 16_000
-CELLS_VISITED = 16
+CELLS_VISITED = 16  # at first
 TREES, LEAF_VECTORS = 12, 32
 CANDIDATES = 12_000  # ranked exactly in each cell visited
 
@@ -60,14 +63,14 @@ class Tree:
 
 
 def nearest_leaves(trees: list[Tree], query: np.ndarray):
-    """Yields (tree, leaf number) in order of the distance to the splits that part them from ``query``."""
+    """Yields (distance, tree, leaf number) in order of the distance to the splits that part them from ``query``."""
     queue = [(-np.inf, number, tree.root) for number, tree in enumerate(trees)]
     heapq.heapify(queue)
     while queue:
         far, number, node = heapq.heappop(queue)
         tree = trees[number]
         if node < 0:
-            yield tree, ~node
+            yield far, tree, ~node
             continue
         side = float(query @ tree.normals[node]) + tree.offsets[node]
         left, right = tree.children[node]
@@ -89,7 +92,7 @@ def search_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         for row in queries:
             query = np.asarray(rows["embedding"].iloc[row], np.float64)
             seen, count = [], 0
-            for tree, leaf in nearest_leaves(forest, query):
+            for _, tree, leaf in nearest_leaves(forest, query):
                 seen.append(tree.leaves[leaf])
                 count += len(seen[-1])
                 if count >= CANDIDATES:
@@ -104,6 +107,28 @@ def search_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(found)
 
 
+def scan_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest of all vectors of one cell for each query in it, as far as they lie within its ``limit``."""
+    is_query = rows["is_query"].to_numpy(bool)
+    ids = rows["vec_id"].to_numpy()
+    queries, own = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+    if len(queries) and len(own):
+        points = np.stack(rows["embedding"].to_numpy()[own]).astype(np.float64)
+        own, limits = ids[own], rows["limit"].to_numpy()
+        squares = (points ** 2).sum(axis=1)
+        for row in queries:
+            query = np.asarray(rows["embedding"].iloc[row], np.float64)
+            square = query @ query
+            # The quick distance is rounded, so what it lets through is measured again.
+            rough = squares - 2 * (points @ query) + square
+            near = np.flatnonzero((rough <= limits[row] ** 2 + 1e-9 * (squares + square)) & (own != ids[row]))
+            distance = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
+            best = np.lexsort((own[near], distance))[:k]
+            found.append(pd.DataFrame({"query_id": ids[row], "vec_id": own[near][best], "score": distance[best]}))
+    return pd.concat(found[1:] or found)
+
+
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and all components finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -131,7 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     @F.pandas_udf("array<int>")
     def cells(part: pd.Series, count: pd.Series) -> pd.Series:
         def visited(vector: np.ndarray, n: int) -> list[int]:
-            return [leaf for (_, leaf), _ in zip(nearest_leaves([dealer], np.asarray(vector, np.float64)), range(n))]
+            return [leaf for (_, _, leaf), _ in zip(nearest_leaves([dealer], np.asarray(vector, np.float64)), range(n))]
         return pd.Series([visited(vector, n) for vector, n in zip(part, count)])
 
     own = candidates.select(
@@ -144,10 +169,65 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
         F.explode(cells("embedding", F.lit(CELLS_VISITED))).alias("cell"), "vec_id", "embedding", "is_query")
     asked = asked.join(F.broadcast(parts), "cell").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    ranking = [F.col("score"), F.col("vec_id")]
+    if len(dealer.leaves) > CELLS_VISITED:
+        own = _written(own)
     found = own.unionByName(asked).groupBy("cell", "part").applyInPandas(
-        lambda rows: search_cell(rows, k), "query_id long, vec_id long, score double")
-    return top_k(found.distinct(), ["query_id"], [F.col("score"), F.col("vec_id")], k).select(
-        "query_id", "rank", "vec_id", "score")
+        lambda rows: search_cell(rows, k), "query_id long, vec_id long, score double").distinct()
+    if len(dealer.leaves) > CELLS_VISITED:
+        found = _written(top_k(found, ["query_id"], ranking, k).drop("rank"))
+        found = found.unionByName(_search_further(own, good.where("is_query"), found, dealer, points, k))
+    return top_k(found, ["query_id"], ranking, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` from files, so that several uses compute it once."""
+    path = new_work_dir(df.sparkSession, "neighbours")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _search_further(own: DataFrame, queries: DataFrame, found: DataFrame, dealer: Tree, points: np.ndarray,
+                    k: int) -> DataFrame:
+    """query_id, vec_id and score of nearer vectors in the cells that ``found`` does not cover.
+
+    A query with fewer than ``k`` neighbours so far goes to every other cell.
+    """
+    centres = np.stack([points[rows].mean(axis=0) for rows in dealer.leaves])
+
+    @F.pandas_udf("double")
+    def from_centre(cell: pd.Series, vector: pd.Series) -> pd.Series:
+        return pd.Series(np.linalg.norm(np.stack(vector.to_numpy()) - centres[cell.to_numpy()], axis=1))
+
+    radii = np.full(len(centres), -np.inf)  # a cell without vectors is never visited
+    for row in own.groupBy("cell").agg(F.max(from_centre("cell", "embedding")).alias("radius")).collect():
+        radii[row["cell"]] = row["radius"]
+
+    @F.pandas_udf("array<int>")
+    def further(part: pd.Series, limits: pd.Series) -> pd.Series:
+        def open_cells(vector: np.ndarray, limit: float) -> list[int]:
+            vector = np.asarray(vector, np.float64)
+            least = np.linalg.norm(centres - vector, axis=1) - radii
+            reach = limit + 1e-6 * (1 + np.linalg.norm(vector))  # more than rounding can amount to
+            cells = list(nearest_leaves([dealer], vector))[CELLS_VISITED:]
+            return [cell for far, _, cell in cells if max(far, least[cell]) <= reach]
+        return pd.Series([open_cells(vector, limit) for vector, limit in zip(part, limits)])
+
+    limits = found.groupBy("query_id").agg(
+        F.when(F.count("*") >= k, F.max("score")).otherwise(float("inf")).alias("limit"))
+    queries = queries.join(limits, queries["vec_id"] == limits["query_id"], "left").select(
+        "vec_id", "embedding", F.coalesce("limit", F.lit(float("inf"))).alias("limit"))
+    # Many queries may go to one cell, which is then searched by one block of them at a time.
+    blocks = -(-queries.count() // CELL_VECTORS)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks))).cast("int")
+    asked = queries.select(
+        F.explode(further("embedding", "limit")).alias("cell"), "vec_id", "embedding", "limit", F.lit(True).alias("is_query"),
+        block.alias("block"))
+    parts = own.select("cell", "part").distinct()
+    asked = asked.join(F.broadcast(parts), "cell")
+    own = own.select("*", F.lit(0.0).alias("limit"), F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1))).alias("block"))
+    return own.unionByName(asked).groupBy("cell", "part", "block").applyInPandas(
+        lambda rows: scan_cell(rows, k), "query_id long, vec_id long, score double").distinct()
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,19 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(vectors.where("vec_id >= 900"), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 25)
+    points = np.random.default_rng(4).normal(size=(4000, 16)).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        hits += len(set(found["vec_id"]) & set(np.argsort(distance)[:10].tolist()))
+    assert len(got) == 400 and hits >= 0.99 * 400
+
+
 def labelled(spark, root):
     return spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
 
