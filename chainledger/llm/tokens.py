@@ -2,8 +2,9 @@
 
 The library is exact but slow on text with many rare words. Nearly all text can
 instead go through tiktoken's merge routine with the merge ranks of the same
-file. Text that the quick way does not cover (special strings, and for
-lower-casing tokenizers lines beyond Latin-1) goes to the library itself.
+file. Text that the quick way does not cover (special strings, very long white
+space, and for lower-casing tokenizers lines beyond Latin-1) goes to the library
+itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Lower-case Latin-1 members of the classes that word patterns name, all inside brackets.
 LATIN = {r"\p{L}": "a-zªµºß-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": "\t-\r \x85\xa0"}
+LONG_SPACE = 10_000  # characters; tiktoken's pattern backtracks over white space and fails on far longer runs
 WORD_END = "\0"  # stands for the tokenizer's end-of-word mark; text that holds it goes to the library
 
 
@@ -83,7 +85,7 @@ class TextEncoder:
         self.merges = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _plain(self, text: str) -> bool:
-        return not any(token in text for token in self.special)
+        return not any(token in text for token in self.special) and not (self.words is None and _has_long_space(text))
 
     def _ranks(self, text: str) -> np.ndarray:
         if self.words is not None:
@@ -106,6 +108,10 @@ class TextEncoder:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
 
 
+def _has_long_space(text: str) -> bool:
+    return len(text) > LONG_SPACE and any(run.end() - run.start() > LONG_SPACE for run in re.finditer(r"\s+", text))
+
+
 def _is_latin(text: str) -> bool:
     """Whether Python and the library surely agree on letters, digits and lower case."""
     if WORD_END in text:

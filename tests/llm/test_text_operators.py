@@ -47,6 +47,14 @@ def test_encoder_agrees_with_its_library(name):
         assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_encoder_takes_very_long_white_space(name):
+    encoder = TextEncoder(read_tokenizer(name))
+    for space in " \n":
+        text = f"one{space * 1_000_000}two"  # made up for the test
+        assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once_in_few_sequences(docs, nothing):
     tokenizer = read_tokenizer(BYTES)
     pieces = packing.tokenised_pieces(docs, tokenizer, capacity=64)
