@@ -217,6 +217,30 @@ def test_language_model_prefers_its_target(spark, docs, nothing):
     assert cross_entropy.cross_entropy_difference(docs, *cross_entropy.learn(nothing, nothing)).count() == len(TEXTS)
 
 
+def test_language_model_equals_plain_counts(spark):
+    rng = np.random.default_rng(6)
+    # Made up for the test: more different words than a small table of slots could tell apart.
+    texts = [" ".join(f"w{n}" for n in (rng.pareto(0.3, 800) * 10).astype(np.int64) % 200_000) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = cross_entropy.cross_entropy_difference(docs, *cross_entropy.learn(docs.where("doc_id < 100"), docs))
+    corpora = [[text.split() for text in part] for part in (texts[:100], texts)]
+    word_counts = [collections.Counter(w for text in part for w in text) for part in corpora]
+    pair_counts = [collections.Counter(p for text in part for p in zip(text, text[1:])) for part in corpora]
+    total, vocabulary = word_counts[0].total(), len(word_counts[1]) + 1
+    assert vocabulary > 1 << 15
+    for row in found.where("doc_id % 40 = 0").collect():
+        text, losses = texts[row["doc_id"]].split(), []
+        for n, pairs in zip(word_counts, pair_counts):
+            scale, loss = total / n.total(), 0.0
+            for before, word in zip([None, *text], text):
+                chance = (n[word] * scale + 0.5) / (total + 0.5 * vocabulary)
+                if before is not None:
+                    chance = (pairs[before, word] * scale + 50 * chance) / (n[before] * scale + 50)
+                loss -= np.log(chance)
+            losses.append(loss / len(text))
+        assert [row["target_loss"], row["background_loss"]] == pytest.approx(losses)
+
+
 def test_resampling_takes_the_share_and_prefers_weight(spark, docs, nothing):
     weights = spark.range(1000).selectExpr("id as doc_id", "if(id < 500, 50.0D, 0.0D) as log_weight")
     chosen = resampling.gumbel_top_k(weights, 0.6).where("selected")
