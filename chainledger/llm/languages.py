@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainledger.llm.hashing import Texts, text_slices
@@ -136,6 +136,10 @@ def learn(docs: DataFrame) -> LanguageModel:
     return LanguageModel(groups)
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def language(model: LanguageModel):
     """A column function: a text's ``lang_pred`` and its ``score`` from 0 to 1.
 
@@ -151,7 +155,7 @@ def language(model: LanguageModel):
             known = lettered.to_numpy(bool)
             yield pd.DataFrame({"lang_pred": np.where(known, names, UNDETERMINED), "score": np.where(known, scores, 0.0)})
 
-    return lambda text: predicted(F.lower(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    return lambda text: predicted(F.lower(text), has_letter(text))
 
 
 def is_held_out():

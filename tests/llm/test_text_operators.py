@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainledger.llm import (
     cross_entropy, decontamination, languages, licences, near_duplicates, neighbours, packing, resampling,
     token_counts, toxicity,
@@ -207,6 +208,18 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert docs.limit(3).select(untaught.alias("f")).where("f.lang_pred = 'und'").count() == 3
 
 
+def test_documents_without_a_recognised_language_are_dropped(spark, data_root):
+    docs, _ = labelled(spark, f"{data_root}/sf0.01")
+    docs = docs.select("doc_id", "text", "lang")
+    letters = np.random.default_rng(7).choice([*"abcdefghijklmnopqrstuvwxyz  "], (20, 2000))
+    garbled = spark.createDataFrame([(-1 - i, "".join(x), None) for i, x in enumerate(letters)], docs.schema)  # made up
+    kept = corpus_pipeline.drop_without_language(spark, docs.unionByName(garbled), "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.999 * docs.where(languages.has_letter("text")).count()
+    unknown = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], docs.schema)
+    assert [row["doc_id"] for row in corpus_pipeline.drop_without_language(spark, unknown, "").collect()] == [1]
+
+
 def test_language_model_prefers_its_target(spark, docs, nothing):
     target = spark.createDataFrame([("the cat sat on the mat",)] * 5, "text string")
     background = target.unionByName(spark.createDataFrame([("zig zag zog zug",)] * 20, "text string"))
