@@ -1,8 +1,9 @@
 """Licences of files: from their own notices, or inherited from a licence file above them.
 
-Each line of a file, and the file as a whole, is compared with licence notices by
-the cosine of their TF-IDF vectors. Only words of the notices have places in these
-vectors, so they stay sparse. A file without a notice takes the licence of the
+Each line of a file, the file as a whole, and its runs of as many words as a notice
+has, also across lines, are compared with licence notices by the cosine of their
+TF-IDF vectors. Only words of the notices have places in these vectors, so they stay
+sparse. A long notice counts before a short one, which other licences may share. A file without a notice takes the licence of the
 licence file in the nearest directory above it.
 """
 
@@ -16,19 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainledger.llm.hashing import Texts, Words, text_slices, words
+from chainledger.llm.licence_texts import TEXTS
+from chainledger.session import new_work_dir
 
-# Customary notices of common licences, by SPDX identifier.
-NOTICES = {
+# Customary short notices of common licences, by SPDX identifier.
+SHORT_NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": ["Released under the ISC License."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -36,6 +43,8 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+NOTICES = {name: SHORT_NOTICES.get(name, []) + TEXTS.get(name, []) for name in sorted({*SHORT_NOTICES, *TEXTS})}
+LONG_NOTICE = 30  # words
 SIMILARITY = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
 NEWLINE = 10
@@ -51,6 +60,7 @@ class Notices:
         self.terms = np.unique(found.hashes)
         self.counts = np.zeros((len(self.names), len(self.terms)))
         np.add.at(self.counts, (found.row_of, np.searchsorted(self.terms, found.hashes)), 1)
+        self.long = self.counts.sum(axis=1) >= LONG_NOTICE
 
     def of(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sparse counts of the notices' terms (row, term, count) and each row's number of other words."""
@@ -77,6 +87,36 @@ class Notices:
         best[rows] = dots.argmax(axis=1) if len(rows) else 0
         return best, similarity
 
+    def runs(self, found: Words, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, notice and cosine of every run of words, as long as a notice, that is similar to it.
+
+        Beside long notices runs start at every fiftieth part of their length.
+        """
+        place = np.minimum(np.searchsorted(self.terms, found.hashes), len(self.terms) - 1)
+        known = self.terms[place] == found.hashes
+        row = found.row_of
+        notices = self.counts * idf
+        notices /= np.linalg.norm(notices, axis=1, keepdims=True)
+        squares = np.concatenate(([0.0], np.cumsum(np.where(known, idf[place] ** 2, 1))))
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for number, length in enumerate(self.counts.sum(axis=1).astype(int)):
+            start = np.arange(0, len(row) - length + 1, max(1, length // 50))
+            start = start[row[start] == row[start + length - 1]]
+            dots = np.concatenate(([0.0], np.cumsum(np.where(known, (idf * notices[number])[place], 0))))
+            dot = dots[start + length] - dots[start]
+            # A repeated word only makes a run's vector longer, so this leaves out no similar run.
+            likely = dot >= (SIMILARITY - 1e-9) * np.sqrt(squares[start + length] - squares[start])
+            start, dot = start[likely], dot[likely]
+            for part in np.array_split(np.arange(len(start)), len(start) * length // 1_000_000 + 1):
+                at = start[part][:, None] + np.arange(length)
+                keys = (np.arange(len(part))[:, None] * len(self.terms) + place[at])[known[at]]
+                keys, counts = np.unique(keys, return_counts=True)
+                norm = np.bincount(keys // len(self.terms), (counts * idf[keys % len(self.terms)]) ** 2, len(part))
+                cosine = np.minimum(1, dot[part] / np.sqrt(norm + (~known[at]).sum(axis=1)))
+                similar = cosine >= SIMILARITY
+                hits.append((row[start[part]][similar], np.full(similar.sum(), number), cosine[similar]))
+        return tuple(np.concatenate(x) for x in zip(*hits))
+
 
 def inverse_frequencies(files: DataFrame, notices: Notices) -> np.ndarray:
     """The notices' terms weighted by how few of all files have them."""
@@ -112,11 +152,15 @@ def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 lines, row = _by_line(texts)
-                best, similarity = known.best(words(texts), idf)
+                found = words(texts)
                 line_best, line_similarity = known.best(words(lines), idf)
-                for at in np.flatnonzero(line_similarity >= SIMILARITY):
-                    if line_similarity[at] > similarity[row[at]]:
-                        similarity[row[at]], best[row[at]] = line_similarity[at], line_best[at]
+                similar = line_similarity >= SIMILARITY
+                at, notice, similarity = (np.concatenate(x) for x in zip(
+                    (np.arange(texts.rows), *known.best(found, idf)),
+                    (row[similar], line_best[similar], line_similarity[similar]), known.runs(found, idf)))
+                order = np.lexsort((similarity, known.long[notice] & (similarity >= SIMILARITY), at))
+                last = order[np.searchsorted(at[order], np.arange(texts.rows), "right") - 1]
+                best, similarity = notice[last], similarity[last]
                 found = similarity >= SIMILARITY
                 yield pa.record_batch([
                     batch.column(0).slice(texts.first_row, texts.rows), pa.array(names[best], pa.string(), mask=~found),
@@ -134,7 +178,9 @@ def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
     most similar one counts, then the first by path. Null or wordless texts have
     no notice; a null path inherits nothing. Other columns are not read.
     """
-    own = own_licences(files, notices)
+    path = new_work_dir(files.sparkSession, "licences")
+    own_licences(files, notices).write.parquet(path)  # used three times below
+    own = files.sparkSession.read.parquet(path)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     granted = own.where(F.col("own_licence").isNotNull() & F.col("path").rlike(LICENCE_FILE)).groupBy(
         folder.alias("folder")).agg(F.min_by("own_licence", F.struct(-F.col("similarity"), "path")).alias("above"))

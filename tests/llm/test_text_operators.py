@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chainledger.llm import (
-    cross_entropy, decontamination, languages, licences, near_duplicates, neighbours, packing, resampling,
+    cross_entropy, decontamination, languages, licence_texts, licences, near_duplicates, neighbours, packing, resampling,
     token_counts, toxicity,
 )
 from chainledger.llm.tokens import TextEncoder, read_tokenizer
@@ -277,6 +278,16 @@ def test_licences_are_found_and_inherited(spark):
     ], key=str)
 
 
+@pytest.mark.parametrize("width", [40, 76])
+def test_wrapped_notices_above_code_are_found(spark, width):
+    code = "\n".join(f"value_{i} = compute({i}, other_{i})" for i in range(300))  # made up
+    rows = [(f"{name}/{number}/code", "\n".join(f"# {line}" for line in textwrap.wrap(f"Copyright 2020 A. Author. {text}", width)) + "\n" + code)
+            for name, texts in licence_texts.TEXTS.items() for number, text in enumerate(texts)]
+    files = spark.createDataFrame([*rows, ("none/0/code", code)], "path string, text string")
+    for row in licences.own_licences(files).collect():
+        assert (row["own_licence"] or "none") == row["path"].split("/")[0], row
+
+
 def test_checksums_and_digests_match_their_definitions(spark, sf_small):
     packed = packing.packed_documents(spark, sf_small).toPandas()
     text = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
