@@ -99,16 +99,22 @@ def linear_svm(x: np.ndarray, y: np.ndarray, steps: int = 300, ridge: float = 1e
     return w
 
 
+def training_texts(docs: DataFrame) -> DataFrame:
+    """lang and lower-cased text of up to ``TRAINING_DOCUMENTS`` different texts of each language."""
+    texts = docs.where("lang is not null and text is not null").select("lang", F.lower("text").alias("text"))
+    texts = texts.withColumn("__hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("__hash")
+    chosen = texts.select("lang", "__hash").distinct().withColumn("__n", F.row_number().over(order)).where(
+        F.col("__n") <= TRAINING_DOCUMENTS).drop("__n")
+    return texts.join(F.broadcast(chosen), ["lang", "__hash"]).dropDuplicates(["lang", "__hash"]).select("lang", "text")
+
+
 def learn(docs: DataFrame) -> LanguageModel:
     """A model from texts with a known ``lang``; a bounded sample of each language is used.
 
     Null languages and null texts are passed over. Without any row left, every
     text is undetermined.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = docs.where("lang is not null and text is not null").select("lang", F.lower("text").alias("text"))
-    sample = sample.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= TRAINING_DOCUMENTS)
-
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
@@ -116,7 +122,7 @@ def learn(docs: DataFrame) -> LanguageModel:
                 yield pa.record_batch([batch.column(0).slice(texts.first_row, texts.rows), pa.array(rows, pa.binary())],
                                       names=["lang", "vector"])
 
-    table = sample.select("lang", "text").mapInArrow(embed, "lang string, vector binary").toPandas()
+    table = training_texts(docs).mapInArrow(embed, "lang string, vector binary").toPandas()
     table = table.sort_values(["lang", "vector"])
     languages = table["lang"].to_numpy()
     x = np.frombuffer(b"".join(table["vector"]), np.float32).reshape(-1, DIMENSIONS)

@@ -221,6 +221,11 @@ def test_documents_without_a_recognised_language_are_dropped(spark, data_root):
     assert [row["doc_id"] for row in corpus_pipeline.drop_without_language(spark, unknown, "").collect()] == [1]
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    docs = spark.range(2100).selectExpr("concat('text ', id % 3) as text", "'en' as lang")
+    assert {row["text"] for row in languages.training_texts(docs).collect()} == {"text 0", "text 1", "text 2"}
+
+
 def test_language_model_prefers_its_target(spark, docs, nothing):
     target = spark.createDataFrame([("the cat sat on the mat",)] * 5, "text string")
     background = target.unionByName(spark.createDataFrame([("zig zag zog zug",)] * 20, "text string"))
