@@ -4,8 +4,8 @@ Texts are folded first: lower case, look-alike letters of other scripts and digi
 or signs that stand for letters become plain letters, punctuation becomes a space.
 The lexicon is learned from labelled documents: word beginnings and whole words
 that are clearly more frequent in toxic ones, weighted by their log odds. Phrases
-around such words that occur in clean documents only are exceptions and cancel
-the word's weight. Hits in total and for each 100 words then give a probability.
+around such words that occur in clean documents only are exceptions: the hits
+inside them do not count. Hits in total and for each 100 words then give a probability.
 """
 
 from __future__ import annotations
@@ -114,13 +114,20 @@ def matcher(weights: dict[str, float]):
 
     automaton = ahocorasick.Automaton()
     for pattern, weight in weights.items():
-        automaton.add_word(pattern, weight)
+        words = [at + 1 - len(pattern) for at, sign in enumerate(pattern[:-1]) if sign == " "]  # from the pattern's end
+        automaton.add_word(pattern, (weight, words))
     if weights:
         automaton.make_automaton()
 
     def hits(text: str | None) -> tuple[float, float]:
         folded = fold(text)
-        total = max(0.0, sum(weight for _, weight in automaton.iter(folded))) if weights else 0.0
+        found, excepted = [], set()
+        for end, (weight, words) in automaton.iter(folded) if weights else ():
+            if weight < 0:
+                excepted.update(end + word for word in words)
+            else:
+                found.append((end + words[0], weight))
+        total = sum((weight for word, weight in found if word not in excepted), 0.0)
         return total, 100 * total / max(100, folded.count(" ")) if total else 0.0
 
     return hits

@@ -195,6 +195,8 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 def test_folding_and_exceptions():
     hits = toxicity.matcher({" scum ": 5.0, " pond scum ": -5.0})
     assert hits("You sсum!")[0] == hits("5CUM")[0] == 5.0 and hits("pond scum")[0] == 0.0 and hits(None) == (0.0, 0.0)
+    hits = toxicity.matcher({" scum ": 5.0, " vermin ": 4.0, " pond scum ": -5.0, " scum layer ": -5.0})
+    assert hits("pond scum layer, vermin")[0] == 4.0
 
 
 def test_languages_on_held_out_documents(spark, data_root):
