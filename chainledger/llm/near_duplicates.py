@@ -1,9 +1,9 @@
-"""Near-duplicate texts: a Jaccard join on word shingles through a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join on word shingles through MinHash bands.
 
-Each text gets one label per tree, a sequence of min-hashes. Sorted, the labels
-form a prefix trie in which similar texts share long prefixes. Matched prefixes
-are shortened until pairs at the threshold meet in some tree with the target
-recall. Texts that meet are linked to the first text of their prefix, which
+Each text gets a fixed number of labels, each hashed from a band of min-hashes.
+All bands have one length, worked out once: the longest with which pairs at the
+threshold share some label with the target recall. Texts that share a label are
+linked to the first text that has it, which
 takes a row for each text, not for each pair, and the linked groups are then
 compared exactly, all against all, inside tasks that return counts.
 """
