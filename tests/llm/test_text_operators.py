@@ -241,7 +241,7 @@ def test_language_model_prefers_its_target(spark, docs, nothing):
 def test_language_model_equals_plain_counts(spark):
     rng = np.random.default_rng(6)
     # Made up for the test: more different words than a small table of slots could tell apart.
-    texts = [" ".join(f"w{n}" for n in (rng.pareto(0.3, 800) * 10).astype(np.int64) % 200_000) for _ in range(400)]
+    texts = [" ".join(f"w{n}" for n in np.fmod(rng.pareto(0.3, 800) * 10, 200_000).astype(np.int64)) for _ in range(400)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = cross_entropy.cross_entropy_difference(docs, *cross_entropy.learn(docs.where("doc_id < 100"), docs))
     corpora = [[text.split() for text in part] for part in (texts[:100], texts)]
