@@ -37,8 +37,8 @@ def drop_failed(df: DataFrame) -> DataFrame:
     return df.where(~is_failed(F.col("isError")))
 
 
-def trim_landed(landed_rows: DataFrame) -> DataFrame:
-    """Filter and prune landed rows to Bronze columns; ``mode`` becomes ``ingest_mode``."""
+def trim_landed(landed_rows: DataFrame, *kept: str) -> DataFrame:
+    """Filter and prune landed rows to Bronze columns and those ``kept``; ``mode`` becomes ``ingest_mode``."""
     return (
         landed_rows.transform(drop_approvals)
         .transform(drop_failed)
@@ -47,6 +47,7 @@ def trim_landed(landed_rows: DataFrame) -> DataFrame:
             *BRONZE_TX_FIELDS,
             utc_month(to_long(F.col("timeStamp"))).alias("month"),
             F.col("mode").alias("ingest_mode"),
+            *kept,
         )
     )
 

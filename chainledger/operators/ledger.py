@@ -81,13 +81,34 @@ def classify(daily: DataFrame, registry: DataFrame, dust: Column, retail: Column
     )
 
 
+def _classify_doubles(daily: DataFrame, registry: DataFrame) -> DataFrame:
+    supply = F.col("supply").cast("double")
+    return classify(daily, registry, supply * F.lit(DUST_FRACTION), supply * F.lit(RETAIL_FRACTION), supply * F.lit(WHALE_FRACTION))
+
+
 def classified_ledger(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """The ledger on double amounts; thresholds are double fractions of supply."""
-    supply = F.col("supply").cast("double")
-    return classify(
-        daily_net_change(transfers), registry,
-        supply * F.lit(DUST_FRACTION), supply * F.lit(RETAIL_FRACTION), supply * F.lit(WHALE_FRACTION),
-    )
+    return _classify_doubles(daily_net_change(transfers), registry)
+
+
+def closing_balances(ledger: DataFrame) -> DataFrame:
+    """Each wallet's balance after its last active day of every month."""
+    return ledger.groupBy("token", "month_str", "address").agg(F.max_by(F.struct("date_utc", "balance"), "date_utc").alias("last")).select(
+        "token", "address", "last.*", "month_str")
+
+
+def continued_ledger(transfers: DataFrame, closings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Ledger rows of ``transfers``, which follow the months of ``closings``.
+
+    A wallet's newest closing balance stands first in its running sum, so that all
+    figures are those of a ledger built from the first transfer on.
+    """
+    daily = daily_net_change(transfers)
+    opening = closings.join(daily.select("token", "address").distinct(), ["token", "address"], "left_semi").groupBy(
+        "token", "address").agg(F.max_by(F.struct("date_utc", "balance"), "date_utc").alias("last")).select(
+        "token", "address", "last.date_utc", F.col("last.balance").alias("daily_change"))
+    rows = _classify_doubles(daily.unionByName(opening), registry)
+    return rows.join(opening.select("token", "address", "date_utc"), ["token", "address", "date_utc"], "left_anti").select(*LEDGER_COLUMNS)
 
 
 def classified_ledger_exact(transfers_exact: DataFrame, registry: DataFrame) -> DataFrame:

@@ -38,23 +38,18 @@ def process_stage(spark: SparkSession, bronze: DataFrame, registry: DataFrame, l
     calls.unpersist()
 
 
-def upsert_silver(spark: SparkSession, new_bronze: DataFrame, registry: DataFrame, lake_root: str) -> DataFrame:
+def upsert_silver(spark: SparkSession, months: lake.Months, registry: DataFrame, lake_root: str) -> None:
     """Rebuild both Silver tables for the token-months that newly landed Bronze rows touch.
 
-    ``new_bronze`` must already be appended to the lake's Bronze. All Bronze
-    rows of each touched token-month are read back (partition pruning keeps
-    the read to those folders) and the Silver partitions are replaced; other
-    months are left as they were. Running it again changes nothing.
-    Returns the touched (token, month) pairs.
+    The new rows must already be appended to the lake's Bronze. All Bronze rows of
+    each touched token-month are read back, from their folders only, and the Silver
+    partitions are replaced; other months are left as they were. Running it again
+    changes nothing.
     """
-    touched = new_bronze.where(F.col("month").isNotNull()).select("token", "month").distinct()
-    touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    if touched.limit(1).count() == 0:
-        return touched
-    bronze = lake.read_bronze(spark, lake_root).join(touched, ["token", "month"], "left_semi")
-    layers = silver_ops.silver_layers(bronze, registry)
-    lake.write_silver(layers.transfers, layers.non_transfers, lake_root)
-    return touched
+    if months:
+        bronze = lake.read_bronze(spark, lake_root).where(lake.in_months(months))
+        layers = silver_ops.silver_layers(bronze, registry)
+        lake.write_silver(layers.transfers, layers.non_transfers, lake_root)
 
 
 def report_tables(transfers: DataFrame) -> dict[str, DataFrame]:
@@ -89,9 +84,9 @@ def readable_report(sections: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def report_stage(spark: SparkSession, lake_root: str) -> DataFrame:
+def report_stage(spark: SparkSession, lake_root: str, tokens: list[str] | None = None) -> DataFrame:
     """Silver -> the whole report, written per token in place of the token's previous one."""
-    lake.write_report(readable_report(report_tables(scan_transfers(spark, lake_root))), lake_root)
+    lake.write_report(readable_report(report_tables(scan_transfers(spark, lake_root, tokens))), lake_root)
     return lake.read_report(spark, lake_root)
 
 
@@ -212,7 +207,7 @@ def silver_month_upsert(spark: SparkSession, root: str, k: int | None = None) ->
     layers = silver_ops.silver_layers(lake.read_bronze(spark, work), registry)
     lake.write_silver(layers.transfers, layers.non_transfers, work)
     lake.append_bronze(new, work)
-    upsert_silver(spark, new, registry, work).unpersist()
+    upsert_silver(spark, lake.months_of(new), registry, work)
     return lake.read_silver_transfers(spark, work)
 
 
@@ -230,37 +225,12 @@ def transfers_json_export(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_transfers_json(spark, work)
 
 
-def transfer_report(spark: SparkSession, root: str) -> DataFrame:
-    """Process the landed transfers, publish the report of every token and return it as written."""
+def transfer_report(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Process the landed transfers, publish the report of every token below ``lake_root`` and return it as written."""
     from chainledger.plans import layers as layer_plans
 
     configure(spark)
-    work = new_work_dir(spark, "report")
+    work = lake_root or new_work_dir(spark, "report")
     transfers = layer_plans.silver_transfers(spark, root)
     lake.write_silver_transfers(transfers, work)
     return report_stage(spark, work)
-
-
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled end-to-end run: ingest the newest run, process, report, profile.
-
-    Returns one row per registered token with what each stage produced.
-    """
-    configure(spark)
-    work = new_work_dir(spark, "refresh")
-    src = landed(spark, root)
-    registry = token_registry(src.registry)
-    ingest_plan.run_ingest_job(spark, root, work)
-    bronze = lake.read_bronze(spark, work, extra=["run_id"]).drop("run_id")
-    process_stage(spark, bronze, registry, work)
-    report = report_stage(spark, work)
-    profile = profile_stage(spark, registry, work)
-    bronze_rows = lake.read_bronze(spark, work).groupBy("token").agg(F.count("*").alias("bronze_rows"))
-    silver_rows = lake.read_silver_transfers(spark, work).groupBy("token").agg(F.count("*").alias("transfers"))
-    months = report.where("section = 'monthly_report' and metric = 'tx_count'").groupBy("token").agg(
-        F.count("*").alias("report_months"))
-    kpis = profile["holder_kpis"].select("token", "wallets", "whales")
-    out = registry.select("token")
-    for part in (bronze_rows, silver_rows, months, kpis):
-        out = out.join(part, "token", "left")
-    return out.fillna(0)

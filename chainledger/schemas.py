@@ -4,6 +4,7 @@ Readers always pass these, so a stray file can never change a column's type.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -146,6 +147,48 @@ LIFETIME_STATS = StructType([
     StructField("entity_type", StringType()),
 ])
 
+CLOSING_BALANCES = StructType([
+    StructField("token", StringType()),
+    StructField("address", StringType()),
+    StructField("date_utc", DateType()),
+    StructField("balance", DoubleType()),
+    StructField("month_str", StringType()),
+])
+
+MONTHLY_ACTIVITY = StructType([
+    StructField("token", StringType()),
+    StructField("month_str", StringType()),
+    StructField("tx_count", LongType()),
+    StructField("total_volume", DoubleType()),
+    StructField("avg_transfer_size", DoubleType()),
+    StructField("med_transfer_size", DoubleType()),
+    StructField("active_callers", LongType()),
+    StructField("active_senders", LongType()),
+    StructField("active_receivers", LongType()),
+    StructField("new_callers", LongType()),
+    StructField("new_senders", LongType()),
+    StructField("new_receivers", LongType()),
+    StructField("cum_tx_count", LongType()),
+    StructField("cum_volume", DoubleType()),
+    StructField("total_unique_callers", LongType()),
+    StructField("total_unique_senders", LongType()),
+    StructField("total_unique_receivers", LongType()),
+])
+
+FIRST_SEEN = StructType(_strings(["token", "role", "address", "first_month"]))
+
+# What each step of a refresh did to each token.
+JOURNAL = StructType([
+    StructField("refresh_no", LongType()),
+    StructField("step", StringType()),
+    StructField("token", StringType()),
+    StructField("loaded_rows", LongType()),
+    StructField("months", ArrayType(StringType())),
+    StructField("transfers", LongType()),
+    StructField("total_volume", DoubleType()),
+    StructField("wallets", LongType()),
+])
+
 REPORT = StructType([
     StructField("token", StringType()),
     StructField("section", StringType()),
