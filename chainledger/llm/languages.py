@@ -109,23 +109,8 @@ def training_texts(docs: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(chosen), ["lang", "__hash"]).dropDuplicates(["lang", "__hash"]).select("lang", "text")
 
 
-def learn(docs: DataFrame) -> LanguageModel:
-    """A model from texts with a known ``lang``; a bounded sample of each language is used.
-
-    Null languages and null texts are passed over. Without any row left, every
-    text is undetermined.
-    """
-    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                rows = [v.tobytes() for v in vectors(texts)]
-                yield pa.record_batch([batch.column(0).slice(texts.first_row, texts.rows), pa.array(rows, pa.binary())],
-                                      names=["lang", "vector"])
-
-    table = training_texts(docs).mapInArrow(embed, "lang string, vector binary").toPandas()
-    table = table.sort_values(["lang", "vector"])
-    languages = table["lang"].to_numpy()
-    x = np.frombuffer(b"".join(table["vector"]), np.float32).reshape(-1, DIMENSIONS)
+def fit(languages: np.ndarray, x: np.ndarray) -> dict[str, tuple[list[str], np.ndarray]]:
+    """The machines of all votes, from the language and the vector of each text."""
     family = np.array([FAMILY_OF.get(name, f"{name} alone") for name in languages], object)
 
     def machines(rows: np.ndarray, names: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -139,7 +124,35 @@ def learn(docs: DataFrame) -> LanguageModel:
     groups = {"": machines(np.arange(len(x)), family)}
     for name in groups[""][0]:
         groups[name] = machines(np.flatnonzero(family == name), languages)
-    return LanguageModel(groups)
+    return groups
+
+
+def learn(docs: DataFrame) -> LanguageModel:
+    """A model from texts with a known ``lang``; a bounded sample of each language is used.
+
+    One task fits the machines to the sample, and only their weights reach the
+    caller. Null languages and null texts are passed over. Without any row left,
+    every text is undetermined.
+    """
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                rows = [v.tobytes() for v in vectors(texts)]
+                yield pa.record_batch([batch.column(0).slice(texts.first_row, texts.rows), pa.array(rows, pa.binary())],
+                                      names=["lang", "vector"])
+
+    def machines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        if rows:
+            x = np.frombuffer(b"".join(vector for _, vector in rows), np.float32).reshape(-1, DIMENSIONS)
+            for name, (classes, weights) in fit(np.array([lang for lang, _ in rows], object), x).items():
+                yield pa.record_batch([pa.array([name]), pa.array([classes], pa.list_(pa.string())), pa.array([weights.tobytes()], pa.binary())],
+                                      names=["name", "classes", "weights"])
+
+    sample = training_texts(docs).mapInArrow(embed, "lang string, vector binary")
+    fitted = sample.repartition(1).mapInArrow(machines, "name string, classes array<string>, weights binary").collect()
+    groups = {row["name"]: (row["classes"], np.frombuffer(bytes(row["weights"]), np.float32).reshape(-1, DIMENSIONS + 1)) for row in fitted}
+    return LanguageModel(groups or {"": ([], np.zeros((0, DIMENSIONS + 1), np.float32))})
 
 
 def has_letter(text: str) -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainledger.llm.hashing import Texts, Words, text_slices, words
 from chainledger.llm.licence_texts import TEXTS
@@ -142,8 +143,11 @@ def _by_line(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(0, texts.data, bounds), np.searchsorted(texts.bounds, bounds[:-1], "right") - 1
 
 
-def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """path, ``own_licence`` (null without a notice) and its ``similarity`` for every row of ``files`` (path, text)."""
+def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, kept: tuple[str, ...] = ()) -> DataFrame:
+    """path, ``own_licence`` (null without a notice) and its ``similarity`` for every row of ``files`` (path, text).
+
+    Columns named in ``kept`` stay with their row.
+    """
     known = Notices(notices)
     idf = inverse_frequencies(files, known)
 
@@ -164,22 +168,24 @@ def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
                 found = similarity >= SIMILARITY
                 yield pa.record_batch([
                     batch.column(0).slice(texts.first_row, texts.rows), pa.array(names[best], pa.string(), mask=~found),
-                    pa.array(similarity, pa.float64())], names=["path", "own_licence", "similarity"])
+                    pa.array(similarity, pa.float64()), *(column.slice(texts.first_row, texts.rows) for column in batch.columns[2:])],
+                    names=["path", "own_licence", "similarity", *kept])
 
-    return files.select("path", F.lower("text").alias("text")).mapInArrow(
-        scan, "path string, own_licence string, similarity double")
+    schema = StructType([*StructType.fromDDL("path string, own_licence string, similarity double"), *(files.schema[name] for name in kept)])
+    return files.select("path", F.lower("text").alias("text"), *kept).mapInArrow(scan, schema)
 
 
-def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, kept: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``files`` (path, text): ``licence``, ``own_licence``, ``similarity`` and ``inherited_from``.
 
     ``inherited_from`` is the directory whose licence file applies, null for a
     file with its own notice. Where a directory has several licence files, the
     most similar one counts, then the first by path. Null or wordless texts have
-    no notice; a null path inherits nothing. Other columns are not read.
+    no notice; a null path inherits nothing. Columns named in ``kept`` stay with their
+    row; others are not read.
     """
     path = new_work_dir(files.sparkSession, "licences")
-    own_licences(files, notices).write.parquet(path)  # used three times below
+    own_licences(files, notices, kept).write.parquet(path)  # used three times below
     own = files.sparkSession.read.parquet(path)
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     granted = own.where(F.col("own_licence").isNotNull() & F.col("path").rlike(LICENCE_FILE)).groupBy(
@@ -192,4 +198,4 @@ def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
         F.max_by(F.struct("above", "folder"), F.length("folder")).alias("nearest"))
     return own.join(nearest, "path", "left").select(
         "path", F.coalesce("own_licence", "nearest.above").alias("licence"), "own_licence", "similarity",
-        F.col("nearest.folder").alias("inherited_from"))
+        F.col("nearest.folder").alias("inherited_from"), *kept)

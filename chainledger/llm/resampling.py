@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.hashing import Words, ngrams, text_slices, words
 from chainledger.llm.ngram_counts import slot_counts, sum_by_text
 from chainledger.llm.tables import read_table
+from chainledger.session import new_work_dir
 
 SLOTS = 10_000
 TARGET_DOCUMENTS = 20_000  # labelled documents that the target model learns from, at most
@@ -55,11 +56,15 @@ def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
 def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """``weights`` with ``selected``: true for that share of the rows, sampled by ``log_weight``.
 
-    The noise depends on the seed and doc_id only, so a run can be repeated.
+    The noise depends on the seed and doc_id only, so a run can be repeated. Rows that
+    repeat a document have equal keys; a row number decides which of them are taken.
     A sketch brackets the k-th largest key; only keys inside the bracket are sorted.
     """
+    spark, path = weights.sparkSession, new_work_dir(weights.sparkSession, "weights")
+    weights.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)  # row numbers stay as written
+    stored = spark.read.parquet(path)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = weights.withColumn("__key", F.col("log_weight") - F.log(-F.log(uniform)))
+    keyed = stored.withColumn("__key", F.col("log_weight") - F.log(-F.log(uniform)))
     cut, margin = 1 - share, 3 / ACCURACY
     bracket = [max(0.0, cut - margin), min(1.0, cut + margin)]
     n, low, high = keyed.agg(
@@ -69,13 +74,18 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
         return weights.withColumn("selected", F.lit(False))
     above = keyed.where(F.col("__key") > high).count()
     wanted = round(share * n) - above
-    inside = keyed.where(F.col("__key").between(low, high)).select("__key", "doc_id")
-    last = inside.orderBy(F.desc("__key"), "doc_id").offset(max(0, wanted - 1)).limit(1).first() if wanted > 0 else None
+    def place(key: Column, doc_id: Column, row: Column) -> Column:
+        return F.struct((-key).alias("key"), F.coalesce(doc_id.cast("long"), F.lit(-1)).alias("doc_id"), row.cast("long").alias("row"))
+
+    order = place(F.col("__key"), F.col("doc_id"), F.col("__row"))
+    last = None
+    if wanted > 0:
+        last = keyed.where(F.col("__key").between(low, high)).select(order.alias("o")).orderBy("o").offset(wanted - 1).limit(1).first()
     chosen = F.col("__key") > high
     if last is not None:
-        chosen = (F.col("__key") > last["__key"]) | (
-            (F.col("__key") == last["__key"]) & (F.coalesce("doc_id", F.lit(-1)) <= F.lit(last["doc_id"] or 0)))
-    return keyed.withColumn("selected", chosen).drop("__key")
+        key, doc_id, row = last["o"]
+        chosen = order <= place(F.lit(-key), F.lit(doc_id), F.lit(row))
+    return keyed.withColumn("selected", chosen).drop("__key", "__row")
 
 
 def selected_documents(spark: SparkSession, root: str) -> DataFrame:

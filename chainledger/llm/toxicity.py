@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.tables import read_table
@@ -48,9 +48,10 @@ class ToxicityModel:
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts, at most ``TRAINING_DOCUMENTS`` of each label, chosen by a hash of their id."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
-    marks = marks.withColumn("__n", F.row_number().over(chosen)).where(F.col("__n") <= TRAINING_DOCUMENTS)
+    # Each task keeps its first rows only, so that no task sorts all labels.
+    toxic, clean = (marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for kind in (1, 0))
+    marks = toxic.unionByName(clean)
     # At most twice TRAINING_DOCUMENTS short rows: small enough for every task.
     return docs.select("doc_id", "text").join(F.broadcast(marks.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
 

@@ -271,6 +271,17 @@ def test_resampling_takes_the_share_and_prefers_weight(spark, docs, nothing):
     assert resampling.gumbel_top_k(resampling.importance(nothing, np.zeros(resampling.SLOTS)), 0.5).count() == 0
 
 
+def test_resampling_takes_repeated_rows_one_by_one(spark):
+    weights = spark.range(100).selectExpr("if(id < 90, 7L, null) as doc_id", "1.0D as log_weight")
+    assert resampling.gumbel_top_k(weights, 0.5).where("selected").count() == 50
+
+
+def test_licences_stay_with_their_rows(spark):
+    files = spark.createDataFrame([(1, "a", "MIT License."), (1, "a", "words"), (2, None, "words"), (None, None, None)],
+                                  "doc_id long, path string, text string")
+    assert sorted(str(row["doc_id"]) for row in licences.file_licences(files, kept=("doc_id",)).collect()) == ["1", "1", "2", "None"]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("a/code", "plain words"), ("a/b/COPYING.txt", "\n# Licensed under CC BY-NC 4.0.\n"),
