@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainledger.operators import activity, wallets
+from chainledger.operators import activity, payouts, wallets
 from chainledger.operators import ledger as ledger_ops
 from chainledger.operators import silver as silver_ops
 from chainledger.operators.registry import token_registry
@@ -234,3 +234,16 @@ def transfer_report(spark: SparkSession, root: str, lake_root: str | None = None
     transfers = layer_plans.silver_transfers(spark, root)
     lake.write_silver_transfers(transfers, work)
     return report_stage(spark, work)
+
+
+def batch_payouts(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Payments inside batch calls; calls that cannot be read are written to ``unreadable_batches`` of the lake."""
+    from chainledger.plans import layers as layer_plans
+
+    configure(spark)
+    work = new_work_dir(spark, "payouts")
+    payouts.batch_calls(layer_plans.silver_non_transfers(spark, root)).write.parquet(f"{work}/batch_calls")
+    batches = spark.read.parquet(f"{work}/batch_calls")
+    lake.write_unreadable_batches(
+        batches.where("reason is not null").select("token", "hash", "caller", "month", "reason"), lake_root or work)
+    return payouts.batch_payouts(batches, token_registry(landed(spark, root).registry))
