@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainledger.operators import entities, flows, holders
+from chainledger.operators import allowances, concentration, entities, flows, holders, lots, tracing
 from chainledger.operators import ledger as ledger_ops
 from chainledger.operators import wallets
 from chainledger.plans import layers
+from chainledger.session import new_work_dir
 from chainledger.sources.tables import read_input
 
 
@@ -113,3 +114,31 @@ def holding_periods(spark: SparkSession, root: str) -> DataFrame:
 def wallet_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of each month's new wallets are active in every later month."""
     return holders.wallet_retention(layers.saved_transfers(spark, root))
+
+
+def holding_lots(spark: SparkSession, root: str) -> DataFrame:
+    """What each wallet sent, matched with what it received first, for holding times and tax lots."""
+    work = new_work_dir(spark, "lots")
+    exact = layers.silver(spark, root, exact=True).transfers
+    exact.select("token", "hash", "blockNumber", "timeStamp", "from", "to", "value_exact").write.parquet(f"{work}/transfers")
+    return lots.holding_lots(spark.read.parquet(f"{work}/transfers"))
+
+
+def fund_trace(spark: SparkSession, root: str, sources: DataFrame | None = None) -> DataFrame:
+    """Which wallets tokens from ``sources`` (address), by default all exchanges, could have reached."""
+    if sources is None:
+        sources = wallet_entity_type(spark, root).where("entity_type = 'exchange'")
+    return tracing.fund_trace(layers.saved_transfers(spark, root), sources)
+
+
+def open_allowances(spark: SparkSession, root: str) -> DataFrame:
+    """Which spenders may still move a wallet's tokens, and how much is at risk."""
+    work, registry = new_work_dir(spark, "allowances"), layers.registry(spark, root)
+    allowances.allowance_changes(layers.landed_rows(spark, root), registry).write.parquet(f"{work}/changes")
+    return allowances.open_allowances(
+        spark.read.parquet(f"{work}/changes"), registry, latest_wallet_state(spark, root))
+
+
+def supply_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated each token's holdings are at the end of every month."""
+    return concentration.supply_concentration(classified_ledger(spark, root))
