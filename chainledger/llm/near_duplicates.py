@@ -1,11 +1,12 @@
-"""Near-duplicate texts: a Jaccard join on word shingles through MinHash bands.
-
-Each text gets a fixed number of labels, each hashed from a band of min-hashes.
-All bands have one length, worked out once: the longest with which pairs at the
-threshold share some label with the target recall. Texts that share a label are
-linked to the first text that has it, which
-takes a row for each text, not for each pair, and the linked groups are then
-compared exactly, all against all, inside tasks that return counts.
+"""Near-duplicate texts: a Jaccard join on word shingles through a MinHash forest.
+
+Each text has one key in every tree: eight min-hashes of a byte each, so that the
+sorted keys of a tree are a trie and keys with equal leading bytes lie below one
+node. The search starts at whole keys and shortens the prefix as long as the
+weakest link seen so far would be missed too often at that length. Texts below one
+node are linked to the first of them, which takes a row for each text, not for
+each pair, and the linked groups are then compared exactly inside tasks that
+return counts.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainledger.llm.hashing import BASE, mix, shingles, text_slices, words
+from chainledger.llm.hashing import mix, shingles, text_slices, words
 from chainledger.llm.tables import read_table
 from chainledger.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES, TREE_DEPTH, RECALL = 20, 8, 0.999
+TREES, TREE_DEPTH, RECALL = 20, 8, 0.999  # a tree's key holds one byte for each level
 BLOCK_BYTES = 16 << 20  # text of one side of a comparison task
 
 
@@ -36,30 +37,73 @@ def prefix_length(similarity: float, trees: int = TREES, depth: int = TREE_DEPTH
     return depth
 
 
-def tree_labels(docs: DataFrame, depth: int, trees: int = TREES) -> DataFrame:
-    """``docs`` (doc_id, text, digest) as doc_id, digest and ``labels``: a hashed prefix for each tree.
+def tree_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, digest) as doc_id, digest and ``keys``, the text's key in each tree.
 
-    A text without words has null labels.
+    A text without words has null keys.
     """
-    factors = np.random.default_rng(7).integers(0, 1 << 63, trees * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(7).integers(0, 1 << 63, TREES * TREE_DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 found = shingles(words(texts), SHINGLE_WORDS)
                 has = np.diff(found.bounds) > 0
                 starts = found.bounds[:-1][has]
-                labels = np.zeros((int(has.sum()), trees), np.uint64)
+                keys = np.zeros((int(has.sum()), TREES), np.uint64)
                 for i, factor in enumerate(factors if len(starts) else []):
-                    least = np.minimum.reduceat(found.hashes * factor, starts)
-                    labels[:, i // depth] = labels[:, i // depth] * np.uint64(BASE) + least
-                offsets = np.concatenate(([0], np.cumsum(has * trees))).astype(np.int32)
+                    least = mix(np.minimum.reduceat(found.hashes * factor, starts))
+                    keys[:, i // TREE_DEPTH] = keys[:, i // TREE_DEPTH] << np.uint64(8) | least >> np.uint64(56)
+                offsets = np.concatenate(([0], np.cumsum(has * TREES))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(mix(labels).view(np.int64).ravel()), mask=pa.array(~has))
+                    pa.array(offsets), pa.array(keys.view(np.int64).ravel()), mask=pa.array(~has))
                 part = batch.slice(texts.first_row, texts.rows)
-                yield pa.record_batch([part.column(0), part.column(2), lists], names=["doc_id", "digest", "labels"])
+                yield pa.record_batch([part.column(0), part.column(2), lists], names=["doc_id", "digest", "keys"])
 
-    return docs.select("doc_id", "text", "digest").mapInArrow(label, "doc_id long, digest binary, labels array<long>")
+    return docs.select("doc_id", "text", "digest").mapInArrow(sign, "doc_id long, digest binary, keys array<long>")
+
+
+def met_below(forest: DataFrame, length: int) -> DataFrame:
+    """``a`` and ``b``: each text of ``forest`` (digest, keys) with the first text that shares ``length`` levels of a tree."""
+    leaves = forest.select("digest", F.posexplode("keys").alias("tree", "key"))
+    nodes = leaves.select("digest", "tree", F.shiftrightunsigned("key", 8 * (TREE_DEPTH - length)).alias("node"))
+    shared = nodes.groupBy("tree", "node").agg(F.min("digest").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return nodes.join(shared, ["tree", "node"]).where("digest != first").select(
+        F.col("digest").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def weakest_link(met: DataFrame, forest: DataFrame, similarity: float) -> float | None:
+    """The least similarity among the pairs ``met`` that may reach the threshold, judged by their min-hashes.
+
+    The share of equal min-hashes strays from the similarity by up to three standard errors, so pairs
+    that far below the threshold count as lying on it. None if there is no such pair.
+    """
+    error = 3 * (similarity * (1 - similarity) / (TREES * TREE_DEPTH)) ** 0.5
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                left, right = (c.flatten().to_numpy().view(np.uint8).reshape(batch.num_rows, -1) for c in batch.columns)
+                equal = (left == right).mean(axis=1)
+                yield pa.record_batch([pa.array(equal[equal >= similarity - error])], names=["equal"])
+
+    pairs = met.join(forest.select(F.col("digest").alias("a"), F.col("keys").alias("left")), "a").join(
+        forest.select(F.col("digest").alias("b"), F.col("keys").alias("right")), "b")
+    found = pairs.select("left", "right").mapInArrow(least, "equal double").agg(F.min("equal")).first()[0]
+    return None if found is None else max(found, similarity)
+
+
+def candidate_pairs(forest: DataFrame, work_dir: str, similarity: float) -> DataFrame:
+    """Pairs met in the forest, with prefixes just short enough to meet the weakest link with the target recall."""
+    length = TREE_DEPTH
+    while True:
+        path = f"{work_dir}/met-{length}"
+        met_below(forest, length).write.parquet(path)
+        met = forest.sparkSession.read.parquet(path)
+        weakest = weakest_link(met, forest, similarity)
+        if weakest is None or prefix_length(weakest) >= length:
+            return met
+        length = prefix_length(weakest)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -186,17 +230,14 @@ def near_duplicates(docs: DataFrame, work_dir: str, similarity: float = SIMILARI
     spark = docs.sparkSession
     lower = F.lower(F.coalesce("text", F.lit("")))
     keyed = docs.select("doc_id", lower.alias("text")).withColumn("digest", F.unhex(F.md5("text")))
-    tree_labels(keyed, prefix_length(similarity)).write.parquet(f"{work_dir}/labels")
-    rows = spark.read.parquet(f"{work_dir}/labels")
-    distinct = rows.where("labels is not null").groupBy("digest").agg(
-        F.first("labels").alias("labels"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    tree_keys(keyed).write.parquet(f"{work_dir}/keys")
+    rows = spark.read.parquet(f"{work_dir}/keys")
+    distinct = rows.where("keys is not null").groupBy("digest").agg(
+        F.first("keys").alias("keys"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     distinct.write.parquet(f"{work_dir}/texts")
     distinct = spark.read.parquet(f"{work_dir}/texts")
 
-    prefixes = distinct.select("digest", F.posexplode("labels").alias("tree", "label"))
-    shared = prefixes.groupBy("tree", "label").agg(F.min("digest").alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = prefixes.join(shared, ["tree", "label"]).select(F.col("digest").alias("a"), F.col("first").alias("b"))
-    groups = components(met)
+    groups = components(candidate_pairs(distinct.select("digest", "keys"), work_dir, similarity))
     members = groups.select(F.col("node").alias("digest"), F.col("root").alias("group")).unionByName(
         groups.select(F.col("root").alias("digest"), F.col("root").alias("group")).distinct())
     members = members.join(distinct.select("digest", "copies", "first_id"), "digest")
