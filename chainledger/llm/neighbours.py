@@ -4,9 +4,9 @@ One tree, fitted on a bounded sample, deals all vectors into cells. Each cell is
 task that grows its own forest over all its vectors. A query visits the cells on
 its side of the splits and those just beyond; there one priority queue over all
 trees opens the leaves nearest to it, and their vectors are ranked by exact
-distance. Where there are more cells, the query then goes through all vectors of
-each other cell that can hold a nearer one, judged by the splits before the cell
-and by its centre and radius.
+distance. Where there are more cells, the query then searches the forest of each
+other cell that can hold a nearer vector, judged by the splits before the cell and
+by its centre and radius, as far as its leaves can.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def nearest_leaves(trees: list[Tree], query: np.ndarray):
 
 
 def search_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest found vectors of one cell for each query in it."""
+    """The k nearest found vectors of one cell for each query in it, as far as they lie within its ``limit``."""
     is_query = rows["is_query"].to_numpy(bool)
     ids = rows["vec_id"].to_numpy()
     queries, own = np.flatnonzero(is_query), np.flatnonzero(~is_query)
@@ -91,15 +91,18 @@ def search_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         forest = [Tree(points, LEAF_VECTORS, rng) for _ in range(TREES)]
         for row in queries:
             query = np.asarray(rows["embedding"].iloc[row], np.float64)
-            seen, count = [], 0
-            for _, tree, leaf in nearest_leaves(forest, query):
+            limit = rows["limit"].iloc[row]
+            reach = limit + 1e-6 * (1 + np.linalg.norm(query))  # more than rounding can amount to
+            seen, count = [np.zeros(0, int)], 0
+            for far, tree, leaf in nearest_leaves(forest, query):
+                if far > reach or count >= CANDIDATES:
+                    break
                 seen.append(tree.leaves[leaf])
                 count += len(seen[-1])
-                if count >= CANDIDATES:
-                    break
             near = np.unique(np.concatenate(seen))
             near = near[own[near] != ids[row]]
             distance = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
+            near, distance = near[distance <= limit], distance[distance <= limit]
             best = np.lexsort((own[near], distance))[:k]
             found["query_id"] += [ids[row]] * len(best)
             found["vec_id"] += own[near][best].tolist()
@@ -107,28 +110,6 @@ def search_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(found)
 
 
-def scan_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest of all vectors of one cell for each query in it, as far as they lie within its ``limit``."""
-    is_query = rows["is_query"].to_numpy(bool)
-    ids = rows["vec_id"].to_numpy()
-    queries, own = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-    if len(queries) and len(own):
-        points = np.stack(rows["embedding"].to_numpy()[own]).astype(np.float64)
-        own, limits = ids[own], rows["limit"].to_numpy()
-        squares = (points ** 2).sum(axis=1)
-        for row in queries:
-            query = np.asarray(rows["embedding"].iloc[row], np.float64)
-            square = query @ query
-            # The quick distance is rounded, so what it lets through is measured again.
-            rough = squares - 2 * (points @ query) + square
-            near = np.flatnonzero((rough <= limits[row] ** 2 + 1e-9 * (squares + square)) & (own != ids[row]))
-            distance = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
-            best = np.lexsort((own[near], distance))[:k]
-            found.append(pd.DataFrame({"query_id": ids[row], "vec_id": own[near][best], "score": distance[best]}))
-    return pd.concat(found[1:] or found)
-
-
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and all components finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -160,13 +141,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
         return pd.Series([visited(vector, n) for vector, n in zip(part, count)])
 
     own = candidates.select(
-        F.explode(cells("embedding", F.lit(1))).alias("cell"), "vec_id", "embedding", F.lit(False).alias("is_query"))
+        F.explode(cells("embedding", F.lit(1))).alias("cell"), "vec_id", "embedding", F.lit(False).alias("is_query"),
+        F.lit(float("inf")).alias("limit"))
     # A cell that holds too many vectors is searched in parts, each by all its queries.
     parts = own.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).cast("int").alias("parts"))
     own = own.join(F.broadcast(parts), "cell").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
     asked = good.where("is_query").select(
-        F.explode(cells("embedding", F.lit(CELLS_VISITED))).alias("cell"), "vec_id", "embedding", "is_query")
+        F.explode(cells("embedding", F.lit(CELLS_VISITED))).alias("cell"), "vec_id", "embedding", "is_query",
+        F.lit(float("inf")).alias("limit"))
     asked = asked.join(F.broadcast(parts), "cell").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     ranking = [F.col("score"), F.col("vec_id")]
@@ -221,13 +204,13 @@ def _search_further(own: DataFrame, queries: DataFrame, found: DataFrame, dealer
     blocks = -(-queries.count() // CELL_VECTORS)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks))).cast("int")
     asked = queries.select(
-        F.explode(further("embedding", "limit")).alias("cell"), "vec_id", "embedding", "limit", F.lit(True).alias("is_query"),
+        F.explode(further("embedding", "limit")).alias("cell"), "vec_id", "embedding", F.lit(True).alias("is_query"), "limit",
         block.alias("block"))
     parts = own.select("cell", "part").distinct()
     asked = asked.join(F.broadcast(parts), "cell")
-    own = own.select("*", F.lit(0.0).alias("limit"), F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1))).alias("block"))
+    own = own.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1))).alias("block"))
     return own.unionByName(asked).groupBy("cell", "part", "block").applyInPandas(
-        lambda rows: scan_cell(rows, k), "query_id long, vec_id long, score double").distinct()
+        lambda rows: search_cell(rows, k), "query_id long, vec_id long, score double").distinct()
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -137,6 +137,27 @@ def test_near_duplicates_equal_all_pairs(spark, nothing):
     assert near_duplicates.near_duplicates(nothing, new_work_dir(spark, "test")).count() == 0
 
 
+def test_prefixes_are_shortened_only_for_weak_links(spark):
+    rng = np.random.default_rng(6)
+    strong, weak = [], []
+    for _ in range(30):
+        words = [f"w{n}" for n in rng.integers(0, 10_000, 400)]
+        strong += [" ".join(words), " ".join(words + ["end"])]
+        weak += [" ".join(words), " ".join(words + [f"x{n}" for n in rng.integers(0, 10_000, 90)])]
+
+    def pairs_met(texts: list[str]) -> tuple[int, list[str]]:
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        forest = near_duplicates.tree_keys(docs.withColumn("digest", F.unhex(F.md5("text")))).select("digest", "keys").cache()
+        work_dir = new_work_dir(spark, "test")
+        met = near_duplicates.candidate_pairs(forest, work_dir, 0.8)
+        return met.count(), met.inputFiles()
+
+    met, files = pairs_met(strong)
+    assert met == 30 and all("met-8" in f for f in files)
+    met, files = pairs_met(weak)
+    assert met == 30 and all("met-5" in f for f in files)
+
+
 def test_a_split_group_has_the_same_links(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(0, bytes([i]), i + 1, f"{text} end{i}") for i in range(9)]
