@@ -6,25 +6,27 @@ mostly above 64 bits and an unlimited approval has 78 digits. Two paths:
 
 * ``word_to_double`` parses the word as a Java hex float (``0x<word>p0``),
   which rounds correctly to the nearest double.
-* ``with_uint256_text`` writes the exact decimal digits. It splits the word
-  into eight 32-bit limbs and re-expresses the sum of ``limb_j * 2^(32 j)`` in
-  base 10^8: each base-10^8 digit is a fixed linear combination of the limbs
-  (coefficients are the base-10^8 digits of ``2^(32 j)``), and one carry pass
-  normalises them. Every intermediate stays below 2^63, so it is plain long
-  arithmetic inside whole-stage code generation.
+* ``uint256_text`` writes the exact decimal digits. Words below 2^120, which
+  covers nearly all amounts, are two 60-bit halves joined as a decimal. Larger ones
+  are split into eight 32-bit limbs, and the sum of ``limb_j * 2^(32 j)`` is
+  re-expressed in base 10^8: each base-10^8 digit is a fixed linear combination of
+  the limbs (coefficients are the base-10^8 digits of ``2^(32 j)``), and one carry
+  pass normalises them. Every intermediate stays below 2^63.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_HEX_DIGITS = 64
 HEX_WORD = r"^[0-9a-fA-F]{64}$"
 ZERO_WORD = "0" * WORD_HEX_DIGITS
 
+HALF_BITS = 60
+HALF_HEX_DIGITS = HALF_BITS // 4
 LIMB_BITS = 32
 LIMB_HEX_DIGITS = LIMB_BITS // 4
 LIMBS = WORD_HEX_DIGITS // LIMB_HEX_DIGITS
@@ -34,15 +36,8 @@ OUT_LIMBS = 10  # 80 digits >= 78, the length of 2^256 - 1
 
 
 def _limb_weights() -> list[list[int]]:
-    """Base-10^8 digits (least significant first) of 2^(32 j) for each limb j."""
-    weights = []
-    for j in range(LIMBS):
-        value, digits = 1 << (LIMB_BITS * j), []
-        while value:
-            digits.append(value % OUT_BASE)
-            value //= OUT_BASE
-        weights.append(digits)
-    return weights
+    """For each base-10^8 digit, least significant first, its value in 2^(32 j) for each limb j."""
+    return [[(1 << LIMB_BITS * j) // OUT_BASE**k % OUT_BASE for j in range(LIMBS)] for k in range(OUT_LIMBS)]
 
 
 def is_hex_word(word: Column) -> Column:
@@ -58,51 +53,30 @@ def is_zero_word(word: Column) -> Column:
     return F.ltrim(word, F.lit("0")) == F.lit("")
 
 
-def with_uint256_text(df: DataFrame, word: str, out: str, when: Column | None = None) -> DataFrame:
-    """Add ``out``: the exact unsigned decimal text of hex word column ``word``.
-
-    ``out`` is null where the word is not 64 hex digits, or where ``when`` is false.
-    """
-    tmp = f"__u256_{out}"
-    valid = is_hex_word(F.col(word))
-    if when is not None:
-        valid = valid & when
-    df = df.select(
-        "*",
-        valid.alias(f"{tmp}_ok"),
-        F.when(valid, F.lower(F.col(word))).otherwise(F.lit(ZERO_WORD)).alias(f"{tmp}_w"),
-    )
-    safe = F.col(f"{tmp}_w")
-    limbs = [
-        F.conv(F.substring(safe, WORD_HEX_DIGITS - LIMB_HEX_DIGITS * (j + 1) + 1, LIMB_HEX_DIGITS), 16, 10)
-        .cast("long")
-        .alias(f"{tmp}_x{j}")
-        for j in range(LIMBS)
-    ]
-    df = df.select(*[c for c in df.columns if c != f"{tmp}_w"], *limbs)
-
-    weights = _limb_weights()
-    sums = []
-    for k in range(OUT_LIMBS):
-        terms = [
-            F.col(f"{tmp}_x{j}") * F.lit(w[k])
-            for j, w in enumerate(weights)
-            if k < len(w) and w[k]
-        ]
-        sums.append(reduce(lambda a, b: a + b, terms, F.lit(0).cast("long")).alias(f"{tmp}_s{k}"))
-    df = df.select(*[c for c in df.columns if not c.startswith(f"{tmp}_x")], *sums)
-
-    # Carry pass in integer arithmetic, one projection per step so that each
-    # step's value is computed once: t_k = s_k + t_(k-1) div 10^8, digit_k = t_k mod 10^8.
-    for k in range(OUT_LIMBS):
-        s = F.col(f"{tmp}_s{k}")
-        t = s if k == 0 else s + F.expr(f"`{tmp}_t{k - 1}` div {OUT_BASE}")
-        df = df.withColumn(f"{tmp}_t{k}", t)
-    digits = [
-        F.lpad(F.pmod(F.col(f"{tmp}_t{k}"), F.lit(OUT_BASE)).cast("string"), OUT_DIGITS, "0")
-        for k in range(OUT_LIMBS)
-    ]
-    text = F.regexp_replace(F.concat(*reversed(digits)), r"^0+(?=[0-9])", "")
-    out_col = F.when(F.col(f"{tmp}_ok"), text).alias(out)
-    keep = [c for c in df.columns if not c.startswith(tmp)]
-    return df.select(*keep, out_col)
+def _digits(word: Column, start: Column | int, length: int) -> Column:
+    """``length`` hex digits of ``word`` from ``start`` (1-based) as an unsigned number's decimal text."""
+    return F.conv(F.substring(word, start, length), 16, 10)
+
+
+def _large_text(word: Column) -> Column:
+    """Decimal digits of any word, with leading zeros."""
+    limbs = F.transform(F.sequence(F.lit(LIMBS - 1), F.lit(0)), lambda j: _digits(
+        word, j * LIMB_HEX_DIGITS + 1, LIMB_HEX_DIGITS).cast("long"))
+    weights = F.lit(_limb_weights()).cast("array<array<bigint>>")
+    zero = F.lit(0).cast("long")
+    # An array of one element names the limbs, so that they are read once and not for each digit.
+    sums = F.transform(F.array(limbs), lambda x: F.transform(weights, lambda weight: F.aggregate(
+        F.zip_with(weight, x, lambda a, b: a * b), zero, lambda a, b: a + b)))[0]
+    start = F.struct(zero.alias("carry"), F.lit("").alias("text"))
+    return F.aggregate(sums, start, lambda done, value: F.struct(
+        F.call_function("div", value + done["carry"], F.lit(OUT_BASE)).alias("carry"),
+        F.concat(F.lpad(F.pmod(value + done["carry"], F.lit(OUT_BASE)).cast("string"), OUT_DIGITS, "0"), done["text"]).alias("text"),
+    ), lambda done: done["text"])
+
+
+def uint256_text(word: Column) -> Column:
+    """The exact unsigned decimal text of a hex word, null where it is not 64 hex digits."""
+    high, low = (_digits(word, WORD_HEX_DIGITS - n * HALF_HEX_DIGITS + 1, HALF_HEX_DIGITS).cast("decimal(19,0)") for n in (2, 1))
+    small = word.startswith("0" * (WORD_HEX_DIGITS - 2 * HALF_HEX_DIGITS))
+    return F.when(is_hex_word(word), F.when(small, (high * F.lit(Decimal(1 << HALF_BITS)) + low).cast("string")).otherwise(
+        F.regexp_replace(_large_text(word), "^0+(?=[0-9])", "")))

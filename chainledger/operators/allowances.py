@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainledger.functions.numbers import power_of_ten, to_long
 from chainledger.functions.text import name_before_paren, strip_whitespace
-from chainledger.functions.uint256 import is_hex_word, with_uint256_text
+from chainledger.functions.uint256 import is_hex_word, uint256_text
 from chainledger.operators import calldata
 from chainledger.operators.bronze import drop_failed
 from chainledger.operators.registry import registered
@@ -69,7 +69,7 @@ def allowance_changes(landed_rows: DataFrame, registry: DataFrame) -> DataFrame:
     sign = F.when(F.col("method").isin(*TAKES), -1).otherwise(1)
     # Filtered before the digits are worked out: a filter on them would repeat that work many times over.
     readable = found.where("blockNumber is not null and owner is not null and spender is not null and word is not null")
-    return with_uint256_text(readable, "word", "amount").select(
+    return readable.withColumn("amount", uint256_text(F.col("word"))).select(
         *PAIR, "blockNumber", "place", "hash", F.col("method").isin(*SETS).alias("sets"),
         *[(F.substring(digits, i * DIGITS + 1, DIGITS).cast(f"decimal({DIGITS},0)") * sign).cast("decimal(28,0)").alias(part)
           for i, part in enumerate(PARTS)])

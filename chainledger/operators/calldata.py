@@ -1,4 +1,4 @@
-"""Calldata decoding without ABIs, as Spark joins and generators.
+"""Calldata decoding without ABIs, as Spark joins and array expressions.
 
 A call's ``functionName`` is its signature with parameter names, e.g.
 ``transfer(address to, uint256 amount)``. Signatures are parsed once per
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainledger.functions.text import json_string, strip_whitespace
-from chainledger.functions.uint256 import is_hex_word, is_zero_word, with_uint256_text, word_to_double
+from chainledger.functions.uint256 import is_hex_word, is_zero_word, uint256_text, word_to_double
 
 SELECTOR_CHARS = 10  # '0x' and the 8-hex-digit selector
 WORD_CHARS = 64
@@ -135,96 +135,73 @@ def decode_address(word: Column) -> Column:
     return F.concat(F.lit("0x"), F.substring(word, WORD_CHARS - 40 + 1, 40))
 
 
-def decoded_columns(df: DataFrame, type_col: str = "param_type", word_col: str = "word") -> DataFrame:
-    """Add ``decoded`` (value as text) and ``json_value`` (value as a JSON literal).
-
-    Integers are exact decimal digits and booleans ``true``/``false``; both are
-    unquoted in JSON. Other values, including the error markers for short and
-    non-hex words, are strings.
-    """
-    kind = _kind(F.col(type_col), F.col(word_col))
-    df = df.withColumn("__kind", kind)
-    df = with_uint256_text(df, word_col, "__int_text", when=F.col("__kind") == F.lit("int"))
-    word = F.col(word_col)
+def _decoded_text(kind: Column, word: Column) -> Column:
+    """The value of a word as text: exact decimal digits, ``true``/``false``, hex, or an error marker."""
     bad_hex = F.concat(F.lit(BAD_HEX_PREFIX), word, F.lit("'"))
-    numeric_ok = is_hex_word(word)
-    decoded = (
-        F.when(F.col("__kind") == "short", F.concat(F.lit(SHORT_WORD_PREFIX), word, F.lit(")")))
-        .when(F.col("__kind") == "address", decode_address(word))
-        .when(F.col("__kind") == "int", F.coalesce(F.col("__int_text"), bad_hex))
+    return (
+        F.when(kind == "short", F.concat(F.lit(SHORT_WORD_PREFIX), word, F.lit(")")))
+        .when(kind == "address", decode_address(word))
+        .when(kind == "int", F.coalesce(uint256_text(word), bad_hex))
         .when(
-            F.col("__kind") == "bool",
-            F.when(numeric_ok, F.when(is_zero_word(word), F.lit("false")).otherwise(F.lit("true"))).otherwise(bad_hex),
+            kind == "bool",
+            F.when(is_hex_word(word), F.when(is_zero_word(word), F.lit("false")).otherwise(F.lit("true"))).otherwise(bad_hex),
         )
-        .when(F.col("__kind") == "bytes", F.concat(F.lit("0x"), word))
+        .when(kind == "bytes", F.concat(F.lit("0x"), word))
         .otherwise(F.concat(F.lit(POINTER_PREFIX), word))
     )
-    unquoted = F.col("__kind").isin("int", "bool") & numeric_ok
-    return (
-        df.withColumn("decoded", decoded)
-        .withColumn("json_value", F.when(unquoted, F.col("decoded")).otherwise(json_string(F.col("decoded"))))
-        .drop("__kind", "__int_text")
-    )
 
 
-def explode_params(calls: DataFrame, keep_empty: bool) -> DataFrame:
-    """One row per call and signature parameter, with the parameter's word.
+def with_decoded(params: DataFrame) -> DataFrame:
+    """Add ``decoded``, the value as text, to rows of ``param_type`` and ``word``."""
+    return params.withColumn("decoded", _decoded_text(_kind(F.col("param_type"), F.col("word")), F.col("word")))
+
+
+def explode_params(calls: DataFrame) -> DataFrame:
+    """One row per call and signature parameter, with the parameter's word in place of the whole input.
 
-    With ``keep_empty`` a call without parameters, or with input too short to
-    hold a selector, stays as one row with a null parameter.
+    The words are cut before the rows are made, so that no row carries the input.
     """
-    generator = F.posexplode_outer if keep_empty else F.posexplode
-    params = F.when(has_calldata(F.col("input")), F.col("params"))
-    exploded = calls.select("*", generator(params).alias("__pos", "__param")).drop("params", "__pos")
-    return exploded.select(
-        *[c for c in exploded.columns if c != "__param"],
-        F.col("__param.position").alias("position"),
-        F.col("__param.param_name").alias("param_name"),
-        F.col("__param.param_type").alias("param_type"),
-        F.col("__param.emit").alias("emit"),
-        F.col("__param.key_rank").alias("key_rank"),
-        word_at(F.col("input"), F.col("__param.position")).alias("word"),
-    )
+    words = F.transform(F.when(has_calldata(F.col("input")), F.col("params")), lambda p: F.struct(
+        p["position"].alias("position"), p["param_name"].alias("param_name"), p["param_type"].alias("param_type"),
+        word_at(F.col("input"), p["position"]).alias("word")))
+    return calls.select(*[c for c in calls.columns if c not in ("input", "params")], F.inline(words))
 
 
 def decoded_call_params(calls_with_plans: DataFrame) -> DataFrame:
     """One row per decoded parameter of every call: word and decoded text."""
-    exploded = explode_params(calls_with_plans.select("token", "hash", "input", "params"), keep_empty=False)
-    return decoded_columns(exploded).select(
+    exploded = explode_params(calls_with_plans.select("token", "hash", "input", "params"))
+    return with_decoded(exploded).select(
         "token", "hash", "position", "param_name", "param_type", "word", "decoded"
     )
 
 
-def json_object(fragments: Column) -> Column:
-    """'{"name": value, ...}' from an array of (key_rank, fragment) structs."""
-    ordered = F.transform(F.array_sort(fragments), lambda f: f["fragment"])
-    return F.concat(F.lit("{"), F.array_join(ordered, ", "), F.lit("}"))
+def params_json(params: Column, input_hex: Column) -> Column:
+    """'{"name": value, ...}' of a call's parameters, decoded inside the array that lists them.
+
+    Integers and booleans are unquoted; other values, including the error
+    markers for short and non-hex words, are strings.
+    """
+    words = F.transform(F.filter(params, lambda p: p["emit"]), lambda p: F.struct(
+        p["key_rank"].alias("key_rank"), p["param_name"].alias("name"), p["param_type"].alias("type"),
+        word_at(input_hex, p["position"]).alias("word")))
+    kinds = F.transform(F.array_sort(words), lambda p: F.struct(
+        p["name"].alias("name"), p["word"].alias("word"), _kind(p["type"], p["word"]).alias("kind")))
+    values = F.transform(kinds, lambda p: F.struct(
+        p["name"].alias("name"), (p["kind"].isin("int", "bool") & is_hex_word(p["word"])).alias("plain"),
+        _decoded_text(p["kind"], p["word"]).alias("text")))
+    fragments = F.transform(values, lambda p: F.concat(
+        json_string(p["name"]), F.lit(": "), F.when(p["plain"], p["text"]).otherwise(json_string(p["text"]))))
+    return F.concat(F.lit("{"), F.array_join(fragments, ", "), F.lit("}"))
 
 
 def with_decoded_params(calls_with_plans: DataFrame) -> DataFrame:
-    """Add ``decoded_params``, the call's parameters as a JSON object text.
+    """Add ``decoded_params``, the call's parameters as a JSON object text, in place of its signature plan.
 
-    Parameters are exploded to one row each, decoded with codegen-friendly
-    expressions, then regrouped per (token, hash). Calls arrive clustered by
-    (token, hash) from deduplication, so the regrouping needs no shuffle.
+    A call without parameters, or with input too short to hold a selector, gets ``{}``.
     """
-    base_cols = [c for c in calls_with_plans.columns if c not in ("params",) and not c.endswith("_param")]
-    exploded = explode_params(calls_with_plans.drop(*[c for c in calls_with_plans.columns if c.endswith("_param")]),
-                              keep_empty=True)
-    decoded = decoded_columns(exploded)
-    fragment = F.when(
-        F.col("emit"),
-        F.struct(
-            F.col("key_rank"),
-            F.concat(json_string(F.col("param_name")), F.lit(": "), F.col("json_value")).alias("fragment"),
-        ),
-    )
-    others = [c for c in base_cols if c not in ("token", "hash")]
-    return (
-        decoded.groupBy("token", "hash")
-        .agg(*[F.any_value(c).alias(c) for c in others], json_object(F.collect_list(fragment)).alias("decoded_params"))
-        .select(*base_cols, "decoded_params")
-    )
+    kept = [c for c in calls_with_plans.columns if c != "params" and not c.endswith("_param")]
+    decoded = F.when(has_calldata(F.col("input")), params_json(F.col("params"), F.col("input")))
+    return calls_with_plans.select(*kept, F.coalesce(decoded, F.lit("{}")).alias("decoded_params"))
 
 
 # --- reading stored parameters ---------------------------------------------

@@ -27,7 +27,8 @@ from chainledger.operators.wallets import wallet_counterparties
 BOT_MIN_RELAYED = 10  # calls on behalf of others before a caller counts as a bot
 BOT_RELAYED_SHARE = 0.5  # share of the caller's calls that move others' tokens
 POOL_TRANSFER_SHARE = 0.05  # share of the token's transfers a pool takes part in
-HUB_MIN_COUNTERPARTIES = 20  # distinct senders and receivers of a pool or exchange
+HUB_MIN_COUNTERPARTIES = 20  # distinct senders and receivers of a pool or exchange, at least
+HUB_WALLET_SHARE = 0.001  # and this share of the token's wallets, so that busy people stay people as a token grows
 
 
 def caller_activity(calls: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -42,14 +43,16 @@ def caller_activity(calls: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def transfer_roles(transfers: DataFrame) -> DataFrame:
-    """Per (token, address): transfers it took part in, and that count's share of the token's transfers."""
+    """Per (token, address): transfers it took part in, their share of the token's transfers, and the token's wallets."""
     legs = transfers.select("token", F.inline(F.array(
         F.struct(F.col("from").alias("address")), F.struct(F.col("to").alias("address"))
     )))
     per_wallet = legs.groupBy("token", "address").agg(F.count("*").alias("transfer_legs"))
     per_token = transfers.groupBy("token").agg(F.count("*").alias("token_transfers"))
-    return per_wallet.join(per_token, "token").select(
-        "token", "address", "transfer_legs", (F.col("transfer_legs") / F.col("token_transfers")).alias("transfer_share")
+    wallets = per_wallet.groupBy("token").agg(F.count("*").alias("token_wallets"))
+    return per_wallet.join(per_token.join(wallets, "token"), "token").select(
+        "token", "address", "transfer_legs", (F.col("transfer_legs") / F.col("token_transfers")).alias("transfer_share"),
+        "token_wallets",
     )
 
 
@@ -69,7 +72,8 @@ def wallet_entity_type(calls: DataFrame, transfers: DataFrame, registry: DataFra
     senders = F.coalesce(F.col("senders_received_from"), zero)
     receivers = F.coalesce(F.col("receivers_sent_to"), zero)
     share = F.coalesce(F.col("transfer_share"), F.lit(0.0))
-    hub = (senders >= HUB_MIN_COUNTERPARTIES) & (receivers >= HUB_MIN_COUNTERPARTIES)
+    least = F.greatest(F.lit(HUB_MIN_COUNTERPARTIES), F.coalesce("token_wallets", zero) * HUB_WALLET_SHARE)
+    hub = (senders >= least) & (receivers >= least)
     entity = (
         F.when(F.coalesce(F.col("is_contract"), F.lit(False)), "contract")
         .when((relayed >= BOT_MIN_RELAYED) & (relayed >= calls_made * BOT_RELAYED_SHARE), "bot")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chainledger.functions.calendar import utc_month
 from chainledger.functions.numbers import power_of_ten, to_decimal, to_double, to_long
-from chainledger.functions.uint256 import with_uint256_text
+from chainledger.functions.uint256 import uint256_text
 from chainledger.operators import calldata
 from chainledger.operators.registry import registered
 
@@ -122,7 +122,7 @@ def resolve_transfers(transfers: DataFrame, registry: DataFrame, exact: bool = F
     )
     if not exact:
         return resolved
-    with_text = with_uint256_text(resolved, "__amount_word", "__amount_int")
+    with_text = resolved.withColumn("__amount_int", uint256_text(F.col("__amount_word")))
     exact_value = F.when(
         F.col("__amount_int").isNotNull(),
         F.concat(F.col("__amount_int"), F.lit("e-"), F.col("__decimals").cast("string")).try_cast("decimal(38,18)"),

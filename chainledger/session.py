@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,32 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_open_scopes: list[list[str]] = []  # the folders named since each open ``work_folders``
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/chainledger-{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder below the shared folder for one run of a job.
+
+    It stays until the caller's ``work_folders`` ends, as results are read from it.
+    """
+    path = f"{shared_dir(spark)}/chainledger-{label}-{uuid.uuid4().hex[:12]}"
+    if _open_scopes:
+        _open_scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def work_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that queries made inside this block when it ends, also after an error.
+
+    Use or save all results before it ends. Tables written to a folder that the caller named stay.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.remove(made)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -34,3 +34,21 @@ def test_entity_types(spark):
     assert got[exchange] == "exchange"
     assert {got[p] for p in people} == {"person"}
     assert len(got) == 44
+
+
+def test_busy_people_of_a_large_token_are_no_exchanges(spark):
+    # Made-up traffic of 40,000 wallets; one person deals with 25 of them, an exchange with 100.
+    def dealings(name: str, partners: int):
+        partner = F.concat(F.lit("0xu"), F.col("id"))
+        both = F.array(F.struct(partner.alias("from"), F.lit(name).alias("to")), F.struct(F.lit(name).alias("from"), partner.alias("to")))
+        return spark.range(partners).select(F.inline(both))
+
+    crowd = spark.range(40_000).select(
+        F.concat(F.lit("0xu"), F.col("id")).alias("from"), F.concat(F.lit("0xu"), F.col("id") + 1).alias("to"))
+    transfers = crowd.union(dealings("0xbusy", 25)).union(dealings("0xexchange", 100)).select(
+        F.lit("TK").alias("token"), F.col("from").alias("caller"), "from", "to", F.lit(1.0).alias("value"),
+        F.lit(1_700_000_000).cast("bigint").alias("timeStamp"))
+    registry = spark.createDataFrame([("TK", "0xc0")], "token string, address string")
+    found = wallet_entity_type(transfers.select("token", "caller"), transfers, registry)
+    named = found.where("address in ('0xbusy', '0xexchange')").collect()
+    assert {row["address"]: row["entity_type"] for row in named} == {"0xbusy": "person", "0xexchange": "exchange"}

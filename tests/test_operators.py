@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from chainledger.functions.uint256 import with_uint256_text
+from chainledger.functions.uint256 import uint256_text
 from chainledger.operators import cursors, ledger, silver, wallets
 from chainledger.operators.registry import token_registry
 from chainledger.plans import layers
@@ -17,9 +17,10 @@ def test_uint256_text_is_exact(spark):
     rng = random.Random(7)
     words = ["0" * 64, "f" * 64, "F" * 64, "0" * 63 + "1", "1" + "0" * 63]
     words += ["".join(rng.choice("0123456789abcdef") for _ in range(64)) for _ in range(200)]
+    words += [f"{rng.getrandbits(bits):064x}" for bits in range(1, 256, 3)] + [f"{(1 << 120) + d:064x}" for d in (-1, 0, 1)]
     bad = ["0" * 63, "g" * 64, "", None, "0x" + "0" * 62]
     df = spark.createDataFrame([(w,) for w in words + bad], "w string")
-    got = {r["w"]: r["n"] for r in with_uint256_text(df, "w", "n").collect()}
+    got = {r["w"]: r["n"] for r in df.select("w", uint256_text(F.col("w")).alias("n")).collect()}
     for w in words:
         assert got[w] == str(int(w, 16))
     for w in bad:
