@@ -23,7 +23,6 @@ from chainledger.llm.tables import read_table
 TRAINING_DOCUMENTS = 10_000  # labelled documents of each label learned from, at most
 PREFIX_LETTERS = (4, 5, 6, 7)
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio of an entry; 20 is one chance in 100,000
-MOST_ENTRIES = 20_000
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһкмтвн" "αεορτυνικχ" "0134578@$€", "aeopcyxijsdhkmtbh" "aeoptuvikx" "oieastbase"))
@@ -87,7 +86,8 @@ def learn_lexicon(rows: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     entries = _counted(rows, _beginnings).select("pattern", evidence.alias("evidence"), odds.alias("weight")).where(
         (F.col("weight") > 2) & (F.col("evidence") >= LEAST_EVIDENCE))
     kept: dict[str, float] = {}
-    best = entries.orderBy(F.desc("evidence"), "pattern").limit(MOST_ENTRIES).toPandas()
+    # An entry needs evidence from several texts, and the documents learned from are bounded.
+    best = entries.toPandas()
     for pattern, weight in sorted(zip(best["pattern"], best["weight"]), key=lambda entry: len(entry[0])):
         shorter = [kept[pattern[:n]] for n in range(2, len(pattern)) if pattern[:n] in kept]
         if not shorter or weight > max(shorter) + 1:
@@ -105,7 +105,7 @@ def learn_exceptions(rows: DataFrame, lexicon: dict[str, float]) -> dict[str, fl
         words = text.split()
         return {f" {a} {b} " for a, b in zip(words, words[1:]) if weight_of(a) or weight_of(b)}
 
-    clean = _counted(rows, phrases).where("toxic = 0 and texts >= 3").orderBy(F.desc("texts"), "pattern").limit(MOST_ENTRIES)
+    clean = _counted(rows, phrases).where("toxic = 0 and texts >= 3")
     return {phrase: -sum(map(weight_of, phrase.split())) for phrase in clean.toPandas()["pattern"]}
 
 
