@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from chainledger.operators import calldata
 
 PERSON = "ab" * 20
@@ -29,3 +31,17 @@ def test_decoded_params_as_json(spark):
 
     params = calldata.decoded_call_params(planned)
     assert "input" not in params.columns and params.count() == 10
+
+
+def test_calls_of_a_common_signature_stay_spread_over_tasks(spark):
+    rows = [("transfer(address to, uint256 value)", i) for i in range(40)]
+    calls = spark.createDataFrame(rows, "functionName string, id int").repartition(4)
+    plans = calldata.signature_plans(calldata.signature_params(calls))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        planned = calldata.with_plans(calls, plans).select("params", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(planned) == 40 and all(len(row["params"]) == 2 for row in planned)
+    assert len({row["task"] for row in planned}) == 4
