@@ -4,9 +4,11 @@ import collections
 import hashlib
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,6 +261,20 @@ def test_language_model_prefers_its_target(spark, docs, nothing):
     assert cross_entropy.cross_entropy_difference(docs, *cross_entropy.learn(nothing, nothing)).count() == len(TEXTS)
 
 
+def test_counting_grams_keeps_little_memory():
+    # Made up for the test: words and pairs that hardly ever repeat, which is the most that a task can gather.
+    texts = [" ".join(f"{n:x}" for n in range(i * 20_000, (i + 1) * 20_000)) for i in range(80)]
+    batch = pa.record_batch([pa.array(texts), pa.array([False] * len(texts))], names=["text", "of_target"])
+    tracemalloc.start()
+    try:
+        grams = sum(len(value.as_buffer()) // 8 for found in cross_entropy.gram_counts(iter([batch]), 16) for value in found["grams"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert grams == 2 * 1_600_000 - len(texts)
+    assert peak < 40 * grams
+
+
 def test_language_model_equals_plain_counts(spark):
     rng = np.random.default_rng(6)
     # Made up for the test: more different words than a small table of slots could tell apart.
